@@ -1,0 +1,23 @@
+"""Join helpers that keep broadcasts bounded."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a side may hold and still be broadcast. Branch and request tables are
+# narrow (a few short strings), so this stays in the tens of megabytes.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """Broadcast ``df`` only when a count proves it holds at most ``max_rows``.
+
+    Returns the (possibly hinted) frame and whether it was hinted. Larger sides
+    are returned unchanged, so Spark plans a shuffle join (and AQE may still
+    convert it at run time from measured sizes).
+    """
+    n = df.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(df), True
+    return df, False
