@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators import clean as C
+from larder.plans import catalog
 from larder.operators import search as S
-from larder.sources.tables import read_table
+from larder.sources.csv_feed import read_feed_csv, write_feed_csv
+from larder.sources.tables import fresh_dir, read_table
 
 # The popular request: organic, at most 300 calories, at least 5 g protein,
 # with sugar, without wheat, near 60615.
@@ -128,3 +131,94 @@ def search_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.validate_requests(read_table(spark, tables_dir, "search_requests"))
+
+
+# ---------------------------------------------------------------- feeds and cleaning
+
+
+def conform_card_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.conform_card_feed(read_table(spark, tables_dir, "card_feed"))
+
+
+def merge_sources_by_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.merge_sources_by_priority(read_table(spark, tables_dir, "article_rows"))
+
+
+def merge_item_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.merge_item_shards(read_table(spark, tables_dir, "panel_shards"))
+
+
+def conform_article_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.conform_article_rows(merge_sources_by_priority(spark, tables_dir))
+
+
+def conform_panel_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.conform_panel_shards(merge_item_shards(spark, tables_dir))
+
+
+def union_product_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.union_product_feeds(
+        read_table(spark, tables_dir, "article_rows"),
+        read_table(spark, tables_dir, "card_feed"),
+        read_table(spark, tables_dir, "panel_shards"),
+    )
+
+
+def drop_unnamed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feed = read_table(spark, tables_dir, "card_feed")
+    return C.drop_unnamed(feed, "product_name").select("row_index", "product_name")
+
+
+def blank_to_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feed = read_table(spark, tables_dir, "card_feed")
+    nullable = [c for c in feed.columns if c not in ("row_index", "store")]
+    return C.blank_to_null(feed, nullable)
+
+
+def _product_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merged product rows with a name, carrying their full order key."""
+    rows = C.union_product_feeds(
+        read_table(spark, tables_dir, "article_rows"),
+        read_table(spark, tables_dir, "card_feed"),
+        read_table(spark, tables_dir, "panel_shards"),
+        with_part=True,
+    )
+    return rows.where(F.col("name").isNotNull())
+
+
+def assign_row_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = _product_rows(spark, tables_dir).select(*C.PRODUCT_ORDER)
+    return C.assign_row_ids(rows, C.PRODUCT_ORDER, range_col="src_seq").select(
+        "id", "source_rank", "src_seq")
+
+
+def union_store_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.union_store_feeds(read_table(spark, tables_dir, "store_rows"))
+
+
+def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.check_constraints(_items(spark, tables_dir), _branches(spark, tables_dir))
+
+
+def feed_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the card feed as headed CSV files and read them back as text."""
+    feed = read_table(spark, tables_dir, "card_feed")
+    path = fresh_dir(spark, "card_feed_csv")
+    write_feed_csv(feed, path)
+    return read_feed_csv(spark, path, feed.columns)
+
+
+def catalog_from_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product table cleaned from the three feeds, written with the store table."""
+    return catalog.catalog_from_feeds(
+        spark,
+        read_table(spark, tables_dir, "article_rows"),
+        read_table(spark, tables_dir, "card_feed"),
+        read_table(spark, tables_dir, "panel_shards"),
+        read_table(spark, tables_dir, "store_rows"),
+        fresh_dir(spark, "catalog"),
+    )
+
+
+def parse_catalog_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.with_label_array(_items(spark, tables_dir)).select("id", "labels")
