@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import clean as C
-from larder.plans import catalog
+from larder.operators import links as L
+from larder.operators import nutrients as N
+from larder.operators import pages as PG
+from larder.operators import products as P
 from larder.operators import search as S
+from larder.plans import catalog
 from larder.sources.csv_feed import read_feed_csv, write_feed_csv
 from larder.sources.tables import fresh_dir, read_table
 
@@ -222,3 +226,98 @@ def catalog_from_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_catalog_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.with_label_array(_items(spark, tables_dir)).select("id", "labels")
+
+
+# ---------------------------------------------------------------- stored pages
+
+
+def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "shop_pages")
+
+
+def latest_page_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PG.latest_page_fetches(_pages(spark, tables_dir))
+
+
+def quarantine_bad_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bad fetches, written to a quarantine table and read back."""
+    path = fresh_dir(spark, "quarantine")
+    PG.quarantine_bad_pages(_pages(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def extract_product_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.extract_product_links(_pages(spark, tables_dir))
+
+
+def collect_category_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.collect_category_links(_pages(spark, tables_dir))
+
+
+def expand_related_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pages = _pages(spark, tables_dir)
+    return L.expand_related_links(L.collect_category_links(pages), pages)
+
+
+def union_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.card_work_list(_pages(spark, tables_dir))
+
+
+def extract_department_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.extract_department_links(_pages(spark, tables_dir))
+
+
+def extract_aisle_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.extract_aisle_links(_pages(spark, tables_dir))
+
+
+def extract_item_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.extract_item_ids(_pages(spark, tables_dir))
+
+
+def extract_post_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.extract_post_links(_pages(spark, tables_dir))
+
+
+def select_article_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.select_article_pages(_pages(spark, tables_dir))
+
+
+def limit_links(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
+    return L.limit_links(_pages(spark, tables_dir), n)
+
+
+def extract_card_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.extract_card_products(_pages(spark, tables_dir))
+
+
+def extract_panel_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.extract_panel_products(_pages(spark, tables_dir))
+
+
+def extract_article_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.extract_article_names(_pages(spark, tables_dir))
+
+
+def split_article_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.split_article_sections(_pages(spark, tables_dir))
+
+
+def parse_nutrient_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return N.parse_nutrient_lines(_pages(spark, tables_dir))
+
+
+def pivot_nutrients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return N.pivot_nutrients(_pages(spark, tables_dir))
+
+
+def summarize_nutrients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return N.summarize_nutrients(_pages(spark, tables_dir))
+
+
+def extract_prose_nutrients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return N.extract_prose_nutrients(_pages(spark, tables_dir))
+
+
+def extract_prose_servings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return N.extract_prose_servings(_pages(spark, tables_dir))
