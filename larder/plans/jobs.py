@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import clean as C
+from larder.operators import labels as LB
 from larder.operators import links as L
 from larder.operators import nutrients as N
 from larder.operators import pages as PG
 from larder.operators import products as P
 from larder.operators import search as S
+from larder.operators import stores as ST
 from larder.plans import catalog
 from larder.sources.csv_feed import read_feed_csv, write_feed_csv
 from larder.sources.tables import fresh_dir, read_table
@@ -321,3 +323,55 @@ def extract_prose_nutrients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_prose_servings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.extract_prose_servings(_pages(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- stores
+
+
+def extract_stores_jsonld(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.extract_stores_jsonld(_pages(spark, tables_dir))
+
+
+def extract_stores_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.extract_stores_blocks(_pages(spark, tables_dir))
+
+
+def extract_stores_address(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.extract_stores_address(_pages(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- labels
+
+
+def extract_label_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LB.extract_label_lists(_pages(spark, tables_dir))
+
+
+def label_by_badge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LB.label_by_badge(_pages(spark, tables_dir))
+
+
+def label_by_facet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LB.label_by_facet(_pages(spark, tables_dir))
+
+
+def label_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LB.label_by_name(read_table(spark, tables_dir, "article_rows"))
+
+
+def label_by_fuzzy_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LB.label_by_fuzzy_match(read_table(spark, tables_dir, "article_rows"),
+                                   read_table(spark, tables_dir, "diet_lists"))
+
+
+def label_by_absent_ingredients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LB.label_by_absent_ingredients(read_table(spark, tables_dir, "article_rows"))
+
+
+def merge_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LB.merge_labels(read_table(spark, tables_dir, "article_rows"),
+                           read_table(spark, tables_dir, "diet_lists"))
+
+
+def products_from_label_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LB.products_from_label_lists(read_table(spark, tables_dir, "diet_lists"))
