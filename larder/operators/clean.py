@@ -198,6 +198,19 @@ def assign_row_ids(df: DataFrame, order: Sequence[str], id_col: str = "id",
         "_range", "_offset")
 
 
+def assign_hashed_ids(df: DataFrame, order: Sequence[str], id_col: str = "id",
+                      spread: int = 1 << 20, bucket_size: int = 1 << 10) -> DataFrame:
+    """Dense, deterministic ids for rows without a numeric order key.
+
+    Rows are spread over ``spread`` hash values of ``order`` and numbered in
+    hash ranges by ``order``, as in :func:`assign_row_ids`; the ids are dense
+    and stable, though not in ``order``'s global sort order.
+    """
+    hashed = df.withColumn("_h", F.pmod(F.xxhash64(*order), F.lit(spread)))
+    numbered = assign_row_ids(hashed, ["_h", *order], id_col, range_col="_h", bucket_size=bucket_size)
+    return numbered.drop("_h")
+
+
 def union_store_feeds(store_rows: DataFrame) -> DataFrame:
     """All store feed rows as one store table with ids in feed, then line order."""
     feed_rank = F.lit(None).cast("int")

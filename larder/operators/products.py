@@ -74,11 +74,17 @@ def card_product_pages(pages: DataFrame) -> DataFrame:
                        & (host("url") == F.lit(CARD_HOST)))
 
 
-def parse_card_pages(pages: DataFrame) -> DataFrame:
-    """Raw element texts of card product pages: one row per page."""
-    cols = [f.name for f in CARD_RAW_SCHEMA.fields]
-    return card_product_pages(pages).select("page_id", "html").mapInPandas(
-        lambda it: map_pages(it, _card_fields, cols, row_on_error=True), CARD_RAW_SCHEMA)
+def parse_card_pages(pages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Raw element texts of card product pages: one row per page.
+
+    ``carry`` names extra page columns (such as ``url``) to keep.
+    """
+    schema = StructType(CARD_RAW_SCHEMA.fields + [
+        f for f in pages.schema.fields if f.name in carry])
+    cols = [f.name for f in schema.fields]
+    return card_product_pages(pages).select("page_id", "html", *carry).mapInPandas(
+        lambda it: map_pages(it, _card_fields, cols, passthrough=("page_id", *carry),
+                             row_on_error=True), schema)
 
 
 def number_if_plain(c: Column) -> Column:

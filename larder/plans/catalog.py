@@ -13,12 +13,21 @@ import logging
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, LongType, StringType, StructField,
                                StructType)
 
+from larder.functions.joins import sized_broadcast
+from larder.functions.labels import DAIRY_KEYWORDS, normalize_label, tidy_label_array
+from larder.functions.text import collapse_ws, is_blank
 from larder.operators import clean as C
+from larder.operators import labels as LB
+from larder.operators import links as L
+from larder.operators import nutrients as N
+from larder.operators import pages as PG
+from larder.operators import products as P
+from larder.operators import stores as ST
 
 log = logging.getLogger(__name__)
 
@@ -89,3 +98,142 @@ def catalog_from_feeds(spark: SparkSession, article_rows: DataFrame, card_feed:
     store = C.union_store_feeds(store_rows)
     write_catalog(spark, product, store, out_dir)
     return read_catalog(spark, out_dir)[0]
+
+
+# ---------------------------------------------------------------- builds from stored pages
+
+CARD_CHAIN = "Green Basket"
+PANEL_CHAIN = "Maple Market"
+ARTICLE_CHAIN = "Harbor Pantry"
+FEED_COLUMNS = ["name", "ingred", *C.NUTRIENTS, "labels", "serv_size", "tot_serv", "store"]
+
+
+def build_card_catalog(pages: DataFrame) -> DataFrame:
+    """Card-chain feed rows: one per work-list url with a successful fetch (its latest)."""
+    work, _ = sized_broadcast(L.card_work_list(pages))
+    latest = PG.latest_successful(pages.join(work, "url", "left_semi"), carry=("html",))
+    raw = P.parse_card_pages(latest, carry=("url",))
+    parsed = N.parsed_lines(F.col("rows"))
+    badges = F.filter(F.transform("badges", normalize_label), lambda x: x != F.lit(""))
+    return raw.select(
+        "url", "page_id", "name", "ingred",
+        *N.pivot_lines(parsed, fill=None, drop=("Serving Size",)),
+        tidy_label_array(badges).alias("labels"), "serv_size",
+        P.number_if_plain(F.col("serv_token")).alias("tot_serv"),
+        F.lit(CARD_CHAIN).alias("store"))
+
+
+def build_panel_catalog(pages: DataFrame) -> DataFrame:
+    """Panel-chain feed rows: one per listed item id with a kept product page (its latest)."""
+    listings = pages.where(F.col("html").isNotNull() & F.col("url").contains("/aisles/")
+                           & ~F.col("url").contains(LB.FACET_MARKER))
+    department = F.regexp_extract("url", r"/aisles/([^/.?#]+)", 1)
+    listed = listings.select(department.alias("department"),
+                             F.explode(L.item_ids_of(F.col("html"))).alias("item_id")) \
+        .groupBy("item_id").agg(F.min("department").alias("department"))
+    kept = P.parse_panel_pages(PG.successful(pages), carry=("url", "fetched_at")) \
+        .withColumn("item_id", P.panel_item_id(F.col("url")))
+    latest = PG.latest_by(kept, "item_id", ["name", "ingred", "serv_raw", "last_token", "lines"])
+    labels = LB.facet_item_labels(pages).groupBy("item_id").agg(
+        F.collect_set("label").alias("facets"))
+    rows = latest.join(listed, "item_id").join(labels, "item_id", "left")
+    parsed = N.parsed_lines(F.col("lines"))
+    return rows.select(
+        "item_id", "page_id", "name", "ingred", *N.pivot_lines(parsed, fill=0.0),
+        tidy_label_array(F.coalesce("facets", F.array().cast("array<string>"))).alias("labels"),
+        F.substring("serv_raw", P.PANEL_SERVING_PREFIX + 1, 1 << 30).alias("serv_size"),
+        F.when(F.col("last_token").rlike(r"^[0-9]+$"), F.col("last_token").try_cast("double"))
+        .alias("tot_serv"),
+        F.lit(PANEL_CHAIN).alias("store"), "department")
+
+
+def _article_rows(raw: DataFrame, source: str, name: Column, seq: Column) -> DataFrame:
+    ingred, nutrition = P.split_sections(F.col("featured"))
+    tot, size = N.prose_servings(nutrition)
+    return raw.select(
+        F.lit(source).alias("source"), seq.cast("long").alias("seq"), name.alias("name"),
+        ingred.alias("ingred"), *N.prose_nutrients(nutrition),
+        F.lit(None).cast("array<string>").alias("own_labels"),
+        size.alias("serv_size"), tot.alias("tot_serv"),
+    ).where(F.col("name").isNotNull())
+
+
+def build_article_catalog(pages: DataFrame) -> DataFrame:
+    """Article-chain feed: articles, then posts, then dietary-list entries, one row per name.
+
+    Articles and posts carry facts from their prose; list entries carry only
+    their list labels. Rows with ingredients are labelled from name words,
+    fuzzy list matches and dairy-free ingredients.
+    """
+    own = pages.where(F.col("url").contains("/article/") | F.col("url").contains("/post/")
+                      | F.col("url").contains("/dietary-lists/"))
+    latest = PG.latest_successful(own, carry=("html",))
+    articles = P.parse_article_pages(latest.where(F.col("url").contains("/article/")))
+    posts_wanted, _ = sized_broadcast(L.extract_post_links(pages).select("url"))
+    posts = P.parse_article_pages(latest.join(posts_wanted, "url", "left_semi"))
+    a = _article_rows(articles.where(F.col("featured").isNotNull()), "article",
+                      P.index_name(F.col("featured")),
+                      F.regexp_extract("url", r"/article/([0-9]+)", 1).try_cast("long"))
+    p = _article_rows(posts, "post", P.post_name(F.col("title")), F.col("page_id"))
+    list_lines = LB.extract_label_lists(latest).select(
+        F.col("label"), F.col("item_name").alias("line"), "page_id", "pos")
+    lists = LB.products_from_label_lists(list_lines)
+    order = list_lines.select(
+        collapse_ws("line").alias("name"),
+        (F.col("page_id") * F.lit(1_000_000) + F.col("pos")).alias("seq")) \
+        .groupBy("name").agg(F.min("seq").alias("seq"))
+    l = lists.join(order, "name").select(
+        F.lit("list").alias("source"), "seq", "name", F.lit(None).cast("string").alias("ingred"),
+        *[F.lit(None).cast("double").alias(c) for c in N.PROSE_NUTRIENTS.values()],
+        F.col("labels").alias("own_labels"), F.lit(None).cast("string").alias("serv_size"),
+        F.lit(None).cast("double").alias("tot_serv"))
+    rows = C.keep_first(a.unionByName(p).unionByName(l), ["name"],
+                        [C.source_rank("source"), "seq"])
+    by_name, _ = sized_broadcast(LB.name_label_sets(rows.select("name"), list_lines))
+    merged = rows.join(by_name, "name", "left")
+    low = F.lower("ingred")
+    dairy_free = ~is_blank("ingred")
+    for k in DAIRY_KEYWORDS:
+        dairy_free = dairy_free & ~low.contains(k)
+    evidence = F.concat(F.coalesce("name_labels", F.array().cast("array<string>")),
+                        F.when(dairy_free, F.array(F.lit("dairy free")))
+                        .otherwise(F.array().cast("array<string>")))
+    labels = (F.when(F.col("source") == F.lit("list"), F.col("own_labels"))
+              .when(F.col("ingred").isNotNull(), tidy_label_array(evidence)))
+    return merged.select(
+        "name", "ingred", *C.NUTRIENTS, labels.alias("labels"), "serv_size", "tot_serv",
+        F.lit(ARTICLE_CHAIN).alias("store"), "source", "seq")
+
+
+def stores_from_pages(pages: DataFrame) -> DataFrame:
+    """Branches from the latest successful fetch of every url.
+
+    Only fetches holding store markup carry their html through the
+    latest-fetch aggregate; the rest travel as NULL, which keeps the shuffle
+    small while the latest fetch is still chosen among all fetches of a url.
+    """
+    markup = F.lit(False)
+    for marker in ST.STORE_MARKERS:
+        markup = markup | F.col("html").contains(marker)
+    fetches = PG.successful(pages).select(
+        "url", "page_id", "fetched_at", F.when(markup, F.col("html")).alias("store_html"))
+    latest = PG.latest_by(fetches, "url", ["store_html"]).where(
+        F.col("store_html").isNotNull()).withColumnRenamed("store_html", "html")
+    return ST.stores_from_pages(latest)
+
+
+def build_catalog(spark: SparkSession, pages: DataFrame, out_dir: str) -> DataFrame:
+    """Stored pages to the written product and store tables; returns the product table."""
+    article = build_article_catalog(pages).select(
+        F.lit(0).alias("source_rank"), F.col("seq").alias("src_seq"),
+        C.source_rank("source").alias("src_part"), *FEED_COLUMNS)
+    card = build_card_catalog(pages).select(
+        F.lit(1).alias("source_rank"), F.col("page_id").alias("src_seq"),
+        F.lit(0).alias("src_part"), *FEED_COLUMNS)
+    panel = build_panel_catalog(pages).select(
+        F.lit(2).alias("source_rank"), F.col("page_id").alias("src_seq"),
+        F.lit(0).alias("src_part"), *FEED_COLUMNS)
+    product = number_products(article.unionByName(card).unionByName(panel))
+    stores = C.assign_hashed_ids(stores_from_pages(pages), ST.STORE_COLUMNS)
+    write_catalog(spark, product, stores.select(*[f.name for f in STORE_SCHEMA.fields]), out_dir)
+    return read_catalog(spark, out_dir)[0]

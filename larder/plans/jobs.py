@@ -375,3 +375,41 @@ def merge_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def products_from_label_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LB.products_from_label_lists(read_table(spark, tables_dir, "diet_lists"))
+
+
+# ---------------------------------------------------------------- whole builds from pages
+
+
+def build_card_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card-chain feed rows, written as the chain's feed and read back."""
+    path = fresh_dir(spark, "card_feed")
+    catalog.build_card_catalog(_pages(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def build_panel_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Panel-chain feed rows, written in shards by department and read back."""
+    path = fresh_dir(spark, "panel_feed")
+    catalog.build_panel_catalog(_pages(spark, tables_dir)).write.mode("overwrite") \
+        .partitionBy("department").parquet(path)
+    feed = spark.read.parquet(path)
+    return feed.select(*[c for c in feed.columns if c != "department"])
+
+
+def build_article_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Article-chain feed rows, written and read back."""
+    path = fresh_dir(spark, "article_feed")
+    catalog.build_article_catalog(_pages(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def stores_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Branches from all store pages, written as the store feed and read back."""
+    path = fresh_dir(spark, "store_feed")
+    catalog.stores_from_pages(_pages(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def build_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product table built from stored pages, written with the store table."""
+    return catalog.build_catalog(spark, _pages(spark, tables_dir), fresh_dir(spark, "page_catalog"))
