@@ -22,7 +22,8 @@ from larder.operators import search as S
 from larder.operators import stores as ST
 from larder.plans import catalog
 from larder.sources.csv_feed import read_feed_csv, write_feed_csv
-from larder.sources.tables import fresh_dir, read_table
+from larder.sources.tables import fresh_dir, read_table, table_path
+from larder.streaming import jobs as streams
 
 # The popular request: organic, at most 300 calories, at least 5 g protein,
 # with sugar, without wheat, near 60615.
@@ -413,3 +414,26 @@ def stores_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product table built from stored pages, written with the store table."""
     return catalog.build_catalog(spark, _pages(spark, tables_dir), fresh_dir(spark, "page_catalog"))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def search_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers appended by the request stream over the logged requests."""
+    work = fresh_dir(spark, "request_stream")
+    schema = spark.read.parquet(table_path(tables_dir, "search_requests")).schema
+    streams.answer_request_stream(
+        spark, tables_dir, schema, _items(spark, tables_dir), _branches(spark, tables_dir),
+        out_dir=work + "/answers", checkpoint_dir=work + "/checkpoint",
+        file_glob="search_requests.parquet")
+    return streams.read_answers(spark, work + "/answers")
+
+
+def upsert_panel_items_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The item table kept by the page stream, after all stored pages arrived."""
+    work = fresh_dir(spark, "item_stream")
+    schema = spark.read.parquet(table_path(tables_dir, "shop_pages")).schema
+    streams.upsert_item_stream(spark, tables_dir, schema, table_dir=work + "/items",
+                               checkpoint_dir=work + "/checkpoint", file_glob="shop_pages.parquet")
+    return streams.read_items(spark, work + "/items").select(*streams.ITEM_COLUMNS)
