@@ -1,0 +1,125 @@
+"""Matching a table of search requests against the catalog with criterion bitmasks.
+
+Logged requests repeat a small vocabulary of criterion values (a handful of
+name words, ingredient words, thresholds and label choices), while every
+request is a different combination of them. So each distinct criterion value
+becomes one *atom* with a bit position. Every item gets a bitmask of the atoms
+it satisfies (items x atoms, a small product), every request a bitmask of the
+atoms it requires, and a request matches an item when its bits are a subset of
+the item's: a few 64-bit ANDs per pair inside generated code, instead of
+evaluating strings and arrays per pair.
+
+The atom dictionary is collected to the driver only behind a size cap; with
+more distinct atoms than the cap, the caller falls back to evaluating the
+criteria per pair.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+
+from larder.functions.text import usable_number
+
+MAX_ATOMS = 2048
+BITS_PER_WORD = 62
+_CHAIN_SEP = "\u0001"
+_ATOM = "struct<kind:string,key:string,num:double>"
+
+
+def _atom(kind: str, key: Column, num: Column | None = None) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), key.cast("string").alias("key"),
+                    (num if num is not None else F.lit(None)).cast("double").alias("num"))
+
+
+def request_atom_rows(prepared: DataFrame, nutrient_order, min_nutrients) -> DataFrame:
+    """(request_id, kind, key, num): one row per criterion value a request requires."""
+    singles = []
+    for f in nutrient_order:
+        kind = "min" if f in min_nutrients else "max"
+        singles.append(F.when(F.col(f"r_{f}").isNotNull(), _atom(kind, F.lit(f), F.col(f"r_{f}"))))
+    chains = F.array_join(F.array_sort(F.array_distinct("r_chains")), _CHAIN_SEP)
+    singles.append(F.when(F.size("r_chains") > 0, _atom("chains", chains)))
+    def tagged(kind: str, col: str) -> Column:
+        return F.transform(col, lambda v: _atom(kind, v))
+
+    lists = [tagged(kind, col) for kind, col in (
+        ("label", "r_labels"), ("word", "r_words"), ("contains", "r_contains"),
+        ("not", "r_not_contain"))]
+    every = F.filter(F.concat(F.array(*singles).cast(f"array<{_ATOM}>"),
+                              *[x.cast(f"array<{_ATOM}>") for x in lists]),
+                     lambda a: a.isNotNull())
+    return prepared.select("request_id", F.explode(every).alias("a")).select(
+        "request_id", "a.kind", "a.key", "a.num")
+
+
+def atom_condition(kind: str, key: str, num: float | None) -> Column:
+    """Item-side test of one atom over prepared item columns (p_*)."""
+    if kind == "max":
+        c = F.col(f"p_{key}")
+        return usable_number(c) & (c <= F.lit(num))
+    if kind == "min":
+        c = F.col(f"p_{key}")
+        return usable_number(c) & (c >= F.lit(num))
+    if kind == "label":
+        return F.coalesce(F.array_contains(F.col("p_labels"), F.lit(key)), F.lit(False))
+    if kind == "word":
+        return F.coalesce(F.col("p_lname").contains(F.lit(key)), F.lit(False))
+    if kind == "contains":
+        return F.coalesce(F.col("p_lingred").contains(F.lit(key)), F.lit(False))
+    if kind == "not":
+        return F.coalesce(~F.col("p_lingred").contains(F.lit(key)), F.lit(False))
+    if kind == "chains":
+        return F.coalesce(F.col("p_store").isin(key.split(_CHAIN_SEP)), F.lit(False))
+    raise ValueError(f"unknown atom kind {kind}")
+
+
+def collect_atoms(atom_rows: DataFrame, cap: int = MAX_ATOMS) -> list[tuple] | None:
+    """Sorted distinct atoms, or None when there are more than ``cap``."""
+    distinct = atom_rows.select("kind", "key", "num").distinct().limit(cap + 1).collect()
+    if len(distinct) > cap:
+        return None
+    return sorted((r.kind, r.key, r.num) for r in distinct)
+
+
+def _words(n_atoms: int) -> int:
+    return max(1, -(-n_atoms // BITS_PER_WORD))
+
+
+def item_masks(items: DataFrame, atoms: list[tuple]) -> DataFrame:
+    """Prepared items with mask words ``m0..mK``: bit i set when atom i holds."""
+    words = []
+    for w in range(_words(len(atoms))):
+        mask = F.lit(0).cast("long")
+        for i in range(w * BITS_PER_WORD, min(len(atoms), (w + 1) * BITS_PER_WORD)):
+            bit = F.lit(1 << (i % BITS_PER_WORD)).cast("long")
+            mask = mask.bitwiseOR(F.when(atom_condition(*atoms[i]), bit).otherwise(F.lit(0).cast("long")))
+        words.append(mask.alias(f"m{w}"))
+    return items.select("p_id", "p_store", *words)
+
+
+def request_masks(spark, atom_rows: DataFrame, atoms: list[tuple]) -> DataFrame:
+    """(request_id, q0..qK): bit i set when the request requires atom i."""
+    schema = StructType([StructField("kind", StringType()), StructField("key", StringType()),
+                         StructField("num", DoubleType()), StructField("bit", IntegerType())])
+    dictionary = F.broadcast(spark.createDataFrame(
+        [(k, key, num, i) for i, (k, key, num) in enumerate(atoms)], schema))
+    keyed = atom_rows.alias("r").join(
+        dictionary.alias("d"),
+        (F.col("r.kind") == F.col("d.kind")) & (F.col("r.key") == F.col("d.key"))
+        & F.col("r.num").eqNullSafe(F.col("d.num")), "inner").select("request_id", "bit")
+    aggs = []
+    for w in range(_words(len(atoms))):
+        value = F.expr(f"shiftleft(1L, bit % {BITS_PER_WORD})")
+        aggs.append(F.coalesce(F.bit_or(F.when(F.floor(F.col("bit") / BITS_PER_WORD) == w, value)),
+                               F.lit(0).cast("long")).alias(f"q{w}"))
+    return keyed.groupBy("request_id").agg(*aggs)
+
+
+def subset_condition(n_atoms: int) -> Column:
+    cond = F.lit(True)
+    for w in range(_words(n_atoms)):
+        q = F.col(f"q{w}")
+        cond = cond & (F.col(f"m{w}").bitwiseAND(q) == q)
+    return cond

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from larder.functions.joins import sized_broadcast
 from larder.functions.labels import normalize_label, parse_label_text
 from larder.functions.text import is_blank, parse_threshold, usable_number
+from larder.operators import request_match as RM
 
 # Upper bounds the form offers, in result-column order; protein is the only lower bound.
 MAX_NUTRIENTS = ["calories", "trans_fat", "tot_fat", "sodium", "tot_carhy", "sugars"]
@@ -410,31 +411,46 @@ def prepare_items(items: DataFrame) -> DataFrame:
 
 
 def match_requests(prepared_requests: DataFrame, items: DataFrame, branches: DataFrame,
-                   max_broadcast_rows: int = 50_000) -> DataFrame:
+                   max_broadcast_rows: int = 50_000, max_atoms: int = RM.MAX_ATOMS) -> DataFrame:
     """(request_id, product_id, store_id) for prepared requests.
 
     Requests are the broadcast side of a nested-loop join against the items,
-    so the items stay where they are and no key can skew a task. When there
-    are more requests than one broadcast may hold, they are cut into hash
-    slices, each matched by its own bounded broadcast.
+    so the items stay where they are and no key can skew a task. The pair test
+    is a subset check of criterion bitmasks (see ``request_match``); with more
+    distinct criterion values than ``max_atoms`` it falls back to evaluating
+    the criteria per pair. When there are more requests than one broadcast may
+    hold, they are cut into hash slices, each matched by its own bounded
+    broadcast. The prepared requests are checkpointed to the shared folder
+    first, so counting and matching do not recompute them.
     """
     reqs = prepared_requests.where(F.col("has_criteria") & ~F.col("invalid")).drop(
-        "has_criteria", "invalid")
+        "has_criteria", "invalid").checkpoint(eager=True)
     p = prepare_items(items)
-    b = branches.select(
-        F.col("id").alias("store_id"), F.col("name").alias("b_name"), F.col("zipcode").alias("b_zip"))
-    b, _ = sized_broadcast(b)
+    atom_rows = RM.request_atom_rows(reqs, NUTRIENT_ORDER, MIN_NUTRIENTS)
+    atoms = RM.collect_atoms(atom_rows, max_atoms)
+    if atoms is None:
+        probe, build, cond = p, reqs, _request_item_condition()
+    else:
+        masks = RM.request_masks(reqs.sparkSession, atom_rows, atoms)
+        qcols = [c for c in masks.columns if c != "request_id"]
+        build = reqs.select("request_id", "r_zip").join(masks, "request_id", "left").fillna(
+            0, subset=qcols)
+        probe, cond = RM.item_masks(p, atoms), RM.subset_condition(len(atoms))
 
     n = reqs.count()
     slices = max(1, -(-n // max_broadcast_rows))
     parts = []
     for i in range(slices):
-        part = reqs if slices == 1 else reqs.where(
+        part = build if slices == 1 else build.where(
             F.pmod(F.xxhash64("request_id"), F.lit(slices)) == F.lit(i))
-        parts.append(p.join(F.broadcast(part), _request_item_condition(), "inner"))
+        parts.append(probe.join(F.broadcast(part), cond, "inner").select(
+            "request_id", "p_id", "p_store", "r_zip"))
     matched = parts[0]
     for extra in parts[1:]:
         matched = matched.unionByName(extra)
+    b = branches.select(
+        F.col("id").alias("store_id"), F.col("name").alias("b_name"), F.col("zipcode").alias("b_zip"))
+    b, _ = sized_broadcast(b)
     zip_ok = F.col("r_zip").isNull() | F.coalesce(F.col("b_zip").startswith(F.col("r_zip")), F.lit(False))
     pairs = matched.join(b, matched["p_store"] == b["b_name"], "inner").where(zip_ok)
     return pairs.select("request_id", F.col("p_id").alias("product_id"), "store_id")
