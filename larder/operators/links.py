@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.joins import sized_broadcast
 from larder.functions.markup import any_start_tags, attr, has_class, host, start_tags
 from larder.operators.pages import latest_by, successful
 
@@ -63,7 +62,7 @@ def collect_category_links(pages: DataFrame, skip: tuple[str, ...] = SKIPPED_CAT
 
 def expand_related_links(seeds: DataFrame, pages: DataFrame) -> DataFrame:
     """One hop: product links on seed pages that show a similar-products block."""
-    seed_urls, _ = sized_broadcast(seeds.select("url").distinct())
+    seed_urls = seeds.select("url").distinct()
     related = _with_html(pages).join(seed_urls, "url", "left_semi").where(
         F.exists(start_tags(F.col("html"), "div"), lambda t: has_class(t, RELATED_CLASS)))
     return extract_product_links(related).select("url").distinct()

@@ -2,7 +2,9 @@
 
 The builds write their tables as Parquet below an output folder: ``product``
 partitioned by chain (searches that name chains prune whole folders) and
-``store``. Writing and reading back also cuts the lineage of the long
+``store``. Work lists and label sets derived from the pages are joined
+without a broadcast hint: adaptive execution measures them after their
+shuffle and broadcasts them only when they are actually small. Writing and reading back also cuts the lineage of the long
 extraction plans, so a lost executor recomputes from the written files, not
 from the raw pages.
 """
@@ -18,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, LongType, StringType, StructField,
                                StructType)
 
-from larder.functions.joins import sized_broadcast
 from larder.functions.labels import DAIRY_KEYWORDS, normalize_label, tidy_label_array
 from larder.functions.text import collapse_ws, is_blank
 from larder.operators import clean as C
@@ -110,7 +111,7 @@ FEED_COLUMNS = ["name", "ingred", *C.NUTRIENTS, "labels", "serv_size", "tot_serv
 
 def build_card_catalog(pages: DataFrame) -> DataFrame:
     """Card-chain feed rows: one per work-list url with a successful fetch (its latest)."""
-    work, _ = sized_broadcast(L.card_work_list(pages))
+    work = L.card_work_list(pages)
     latest = PG.latest_successful(pages.join(work, "url", "left_semi"), carry=("html",))
     raw = P.parse_card_pages(latest, carry=("url",))
     parsed = N.parsed_lines(F.col("rows"))
@@ -169,7 +170,7 @@ def build_article_catalog(pages: DataFrame) -> DataFrame:
                       | F.col("url").contains("/dietary-lists/"))
     latest = PG.latest_successful(own, carry=("html",))
     articles = P.parse_article_pages(latest.where(F.col("url").contains("/article/")))
-    posts_wanted, _ = sized_broadcast(L.extract_post_links(pages).select("url"))
+    posts_wanted = L.extract_post_links(pages).select("url")
     posts = P.parse_article_pages(latest.join(posts_wanted, "url", "left_semi"))
     a = _article_rows(articles.where(F.col("featured").isNotNull()), "article",
                       P.index_name(F.col("featured")),
@@ -189,7 +190,7 @@ def build_article_catalog(pages: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("tot_serv"))
     rows = C.keep_first(a.unionByName(p).unionByName(l), ["name"],
                         [C.source_rank("source"), "seq"])
-    by_name, _ = sized_broadcast(LB.name_label_sets(rows.select("name"), list_lines))
+    by_name = LB.name_label_sets(rows.select("name"), list_lines)
     merged = rows.join(by_name, "name", "left")
     low = F.lower("ingred")
     dairy_free = ~is_blank("ingred")
