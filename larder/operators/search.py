@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.joins import sized_broadcast
+from larder.functions.partitions import spread
 from larder.functions.labels import normalize_label, parse_label_text
 from larder.functions.text import is_blank, parse_threshold, usable_number
 from larder.operators import request_match as RM
@@ -457,19 +458,6 @@ def match_requests(prepared_requests: DataFrame, items: DataFrame, branches: Dat
     return pairs.select("request_id", F.col("p_id").alias("product_id"), "store_id")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it arrives in fewer partitions.
-
-    The probe side of the request join decides how many tasks produce the
-    (large) answer; a small catalog file is a single partition. Inputs that
-    already have enough partitions are left as they are, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def search_batch(items: DataFrame, branches: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer every logged request in one job."""
     return match_requests(prepare_requests(requests), items, branches)
