@@ -11,8 +11,11 @@ def spread(df: DataFrame) -> DataFrame:
     File scans split by bytes, so a table of a few large rows (stored pages,
     a small catalog) can be one or two partitions although every row costs
     much CPU to parse or match. Inputs that already have at least one
-    partition per core are returned unchanged, without a shuffle.
+    partition per core are returned unchanged, without a shuffle, and so are
+    streams, whose micro-batches Spark sizes itself.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

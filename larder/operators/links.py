@@ -40,7 +40,8 @@ def card_anchor_links(html: Column, css_class: str = CARD_CLASS) -> Column:
 def extract_product_links(pages: DataFrame, css_class: str = CARD_CLASS,
                           domain: str = CARD_DOMAIN) -> DataFrame:
     """(page_id, pos, url) for each card anchor; pos ranks card anchors on the page."""
-    anchors = _with_html(pages).select(
+    # A page whose html never mentions the class has no card anchor.
+    anchors = _with_html(pages).where(F.col("html").contains(css_class)).select(
         "page_id", F.posexplode(card_anchor_links(F.col("html"), css_class)).alias("pos", "tag"))
     href = attr(F.col("tag"), "href")
     return anchors.where(href.isNotNull()).select(
@@ -64,7 +65,8 @@ def expand_related_links(seeds: DataFrame, pages: DataFrame) -> DataFrame:
     """One hop: product links on seed pages that show a similar-products block."""
     seed_urls = seeds.select("url").distinct()
     related = _with_html(pages).join(seed_urls, "url", "left_semi").where(
-        F.exists(start_tags(F.col("html"), "div"), lambda t: has_class(t, RELATED_CLASS)))
+        F.col("html").contains(RELATED_CLASS)
+        & F.exists(start_tags(F.col("html"), "div"), lambda t: has_class(t, RELATED_CLASS)))
     return extract_product_links(related).select("url").distinct()
 
 
@@ -91,7 +93,8 @@ def extract_department_links(pages: DataFrame, css_class: str = DEPARTMENT_CLASS
         return has_class(t, css_class) & href.isNotNull() & ~href.contains("aisles")
 
     tags = F.filter(start_tags(F.col("html"), "a"), is_department)
-    rows = department_pages(pages).select("page_id", F.posexplode(tags).alias("pos", "tag"))
+    rows = department_pages(pages).where(F.col("html").contains(css_class)).select(
+        "page_id", F.posexplode(tags).alias("pos", "tag"))
     wanted = [p for group in positions for p in group]
     return rows.where(F.col("pos").isin(wanted)).select(
         "page_id", F.col("pos").cast("int").alias("pos"),
@@ -116,7 +119,7 @@ def item_ids_of(html: Column, css_class: str = ITEM_CLASS) -> Column:
 
 def extract_item_ids(pages: DataFrame) -> DataFrame:
     """(page_id, item_id), distinct, for every item div on every page."""
-    return _with_html(pages).select(
+    return _with_html(pages).where(F.col("html").contains(ITEM_CLASS)).select(
         "page_id", F.explode(F.array_distinct(item_ids_of(F.col("html")))).alias("item_id"))
 
 

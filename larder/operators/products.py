@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from larder.functions.html import Element, map_pages
 from larder.functions.markup import host
+from larder.functions.partitions import spread
 from larder.functions.text import PLAIN_NUMBER, collapse_ws, strip_ws
 
 CARD_HOST = "shop.greenbasket.example"
@@ -82,7 +83,7 @@ def parse_card_pages(pages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame
     schema = StructType(CARD_RAW_SCHEMA.fields + [
         f for f in pages.schema.fields if f.name in carry])
     cols = [f.name for f in schema.fields]
-    return card_product_pages(pages).select("page_id", "html", *carry).mapInPandas(
+    return spread(card_product_pages(pages).select("page_id", "html", *carry)).mapInPandas(
         lambda it: map_pages(it, _card_fields, cols, passthrough=("page_id", *carry),
                              row_on_error=True), schema)
 
@@ -142,7 +143,7 @@ def parse_panel_pages(pages: DataFrame, carry: tuple[str, ...] = ()) -> DataFram
     schema = StructType(PANEL_RAW_SCHEMA.fields + [
         f for f in pages.schema.fields if f.name in carry])
     cols = [f.name for f in schema.fields]
-    picked = panel_product_pages(pages).select("page_id", "html", *carry)
+    picked = spread(panel_product_pages(pages).select("page_id", "html", *carry))
     return picked.mapInPandas(
         lambda it: map_pages(it, _panel_fields, cols, passthrough=("page_id", *carry)), schema)
 
@@ -184,7 +185,7 @@ def parse_article_pages(pages: DataFrame, carry: tuple[str, ...] = ("url",)) ->
     schema = StructType(ARTICLE_RAW_SCHEMA.fields + [
         f for f in pages.schema.fields if f.name in carry])
     cols = [f.name for f in schema.fields]
-    return article_pages(pages).select("page_id", "html", *carry).mapInPandas(
+    return spread(article_pages(pages).select("page_id", "html", *carry)).mapInPandas(
         lambda it: map_pages(it, _article_fields, cols, passthrough=("page_id", *carry)), schema)
 
 

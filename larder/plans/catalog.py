@@ -29,6 +29,7 @@ from larder.operators import nutrients as N
 from larder.operators import pages as PG
 from larder.operators import products as P
 from larder.operators import stores as ST
+from larder.sources.tables import shared_root
 
 log = logging.getLogger(__name__)
 
@@ -190,6 +191,11 @@ def build_article_catalog(pages: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("tot_serv"))
     rows = C.keep_first(a.unionByName(p).unionByName(l), ["name"],
                         [C.source_rank("source"), "seq"])
+    # The rows feed both the name labelling and the final join: checkpoint
+    # them (narrow, no html) to the shared folder so the pages are parsed once
+    # and a lost executor restarts from here, not from the raw pages.
+    shared_root(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
     by_name = LB.name_label_sets(rows.select("name"), list_lines)
     merged = rows.join(by_name, "name", "left")
     low = F.lower("ingred")
