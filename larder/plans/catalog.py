@@ -21,6 +21,7 @@ from pyspark.sql.types import (ArrayType, DoubleType, LongType, StringType, Stru
                                StructType)
 
 from larder.functions.labels import DAIRY_KEYWORDS, normalize_label, tidy_label_array
+from larder.functions.partitions import spread
 from larder.functions.text import collapse_ws, is_blank
 from larder.operators import clean as C
 from larder.operators import labels as LB
@@ -113,7 +114,10 @@ FEED_COLUMNS = ["name", "ingred", *C.NUTRIENTS, "labels", "serv_size", "tot_serv
 def build_card_catalog(pages: DataFrame) -> DataFrame:
     """Card-chain feed rows: one per work-list url with a successful fetch (its latest)."""
     work = L.card_work_list(pages)
-    latest = PG.latest_successful(pages.join(work, "url", "left_semi"), carry=("html",))
+    # Only card product pages can yield a row, so they are selected (and
+    # spread over the cores for parsing) before they meet the work list.
+    candidates = spread(P.card_product_pages(pages))
+    latest = PG.latest_successful(candidates.join(work, "url", "left_semi"), carry=("html",))
     raw = P.parse_card_pages(latest, carry=("url",))
     parsed = N.parsed_lines(F.col("rows"))
     badges = F.filter(F.transform("badges", normalize_label), lambda x: x != F.lit(""))
@@ -240,7 +244,12 @@ def build_catalog(spark: SparkSession, pages: DataFrame, out_dir: str) -> DataFr
     panel = build_panel_catalog(pages).select(
         F.lit(2).alias("source_rank"), F.col("page_id").alias("src_seq"),
         F.lit(0).alias("src_part"), *FEED_COLUMNS)
-    product = number_products(article.unionByName(card).unionByName(panel))
-    stores = C.assign_hashed_ids(stores_from_pages(pages), ST.STORE_COLUMNS)
+    # Numbering reads its input twice (range counts, then rows), so the
+    # extracted feed rows are checkpointed first and the pages parsed once.
+    shared_root(spark)
+    rows = article.unionByName(card).unionByName(panel).checkpoint(eager=True)
+    product = number_products(rows)
+    branches = stores_from_pages(pages).checkpoint(eager=True)
+    stores = C.assign_hashed_ids(branches, ST.STORE_COLUMNS)
     write_catalog(spark, product, stores.select(*[f.name for f in STORE_SCHEMA.fields]), out_dir)
     return read_catalog(spark, out_dir)[0]
