@@ -17,10 +17,11 @@ from typing import Any, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from larder.functions.joins import sized_broadcast
 from larder.functions.partitions import spread
-from larder.functions.labels import normalize_label, parse_label_text
+from larder.functions.labels import normalize_label, parse_label_text, tidy_label_array
 from larder.functions.text import is_blank, parse_threshold, usable_number
 from larder.operators import request_match as RM
 
@@ -122,7 +123,12 @@ class Criteria:
 
 
 def with_label_array(items: DataFrame, col: str = "labels") -> DataFrame:
-    """Replace the label text of catalog rows by the tidy label array."""
+    """Replace the label text of catalog rows by the tidy label array.
+
+    Catalogs built by this library already hold arrays; those are only tidied.
+    """
+    if isinstance(items.schema[col].dataType, ArrayType):
+        return items.withColumn(col, tidy_label_array(F.col(col)))
     return items.withColumn(col, parse_label_text(col))
 
 

@@ -227,6 +227,25 @@ def catalog_from_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def catalog_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The constraint report of the catalog cleaned from the feeds, as written.
+
+    (table_name, id, rule) for each product or store row that breaks NOT NULL,
+    the primary key or the chain reference in the written tables.
+    """
+    out = fresh_dir(spark, "catalog")
+    catalog.catalog_from_feeds(
+        spark,
+        read_table(spark, tables_dir, "article_rows"),
+        read_table(spark, tables_dir, "card_feed"),
+        read_table(spark, tables_dir, "panel_shards"),
+        read_table(spark, tables_dir, "store_rows"),
+        out,
+    )
+    return spark.read.parquet(catalog.catalog_paths(out).violations).select(
+        "table_name", "id", "rule")
+
+
 def parse_catalog_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.with_label_array(_items(spark, tables_dir)).select("id", "labels")
 
@@ -416,6 +435,21 @@ def build_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.build_catalog(spark, _pages(spark, tables_dir), fresh_dir(spark, "page_catalog"))
 
 
+def search_page_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The popular request answered over the catalog built from stored pages.
+
+    Pages go through extraction, labelling, merging and numbering into the
+    written product and store tables, and the search runs on those tables.
+    """
+    out = fresh_dir(spark, "page_catalog")
+    product = catalog.build_catalog(spark, _pages(spark, tables_dir), out)
+    _, store = catalog.read_catalog(spark, out)
+    return S.search(product, store, FLAGSHIP_REQUEST).select(
+        "product_id", "product_name", "store_id", "store_name", "store_address",
+        "calories", "protein", "zipcode", "ingred",
+    )
+
+
 # ---------------------------------------------------------------- streams
 
 
