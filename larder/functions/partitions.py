@@ -5,27 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def _reads_without_exchange(df: DataFrame) -> bool:
-    """The physical plan has no exchange, so its partitions are the scan's.
-
-    Counting the partitions of a plan with an exchange would run the stages
-    before it under adaptive execution; a plan without one is only listed.
-    """
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    return "Exchange" not in plan
-
-
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when a scan gives fewer partitions.
+    """Round-robin a scanned ``df`` over the cluster's cores when it has fewer partitions.
 
     File scans split by bytes, so a table of a few large rows (stored pages,
     a small catalog) can be one or two partitions although every row costs
-    much CPU to parse or match. Inputs that already have at least one
-    partition per core are returned unchanged, without a shuffle, and so are
-    streams and plans that follow an exchange, whose partitions Spark sizes
-    itself at run time.
+    much CPU to parse or match. Call it on rows read from files: inputs that
+    already have at least one partition per core are returned unchanged,
+    without a shuffle, and so are streams, whose micro-batches Spark sizes
+    itself. Rows that come out of a shuffle are sized by adaptive execution
+    and should not be spread (counting their partitions would run the stages
+    before the shuffle).
     """
-    if df.isStreaming or not _reads_without_exchange(df):
+    if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:

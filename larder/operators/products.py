@@ -75,15 +75,19 @@ def card_product_pages(pages: DataFrame) -> DataFrame:
                        & (host("url") == F.lit(CARD_HOST)))
 
 
-def parse_card_pages(pages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def parse_card_pages(pages: DataFrame, carry: tuple[str, ...] = (),
+                     spread_rows: bool = True) -> DataFrame:
     """Raw element texts of card product pages: one row per page.
 
-    ``carry`` names extra page columns (such as ``url``) to keep.
+    ``carry`` names extra page columns (such as ``url``) to keep. With
+    ``spread_rows`` the selected pages, read from files, are spread over the
+    cores before parsing; pass False for rows that come out of a join.
     """
     schema = StructType(CARD_RAW_SCHEMA.fields + [
         f for f in pages.schema.fields if f.name in carry])
     cols = [f.name for f in schema.fields]
-    return spread(card_product_pages(pages).select("page_id", "html", *carry)).mapInPandas(
+    picked = card_product_pages(pages).select("page_id", "html", *carry)
+    return (spread(picked) if spread_rows else picked).mapInPandas(
         lambda it: map_pages(it, _card_fields, cols, passthrough=("page_id", *carry),
                              row_on_error=True), schema)
 
@@ -135,15 +139,18 @@ def panel_product_pages(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("html").isNotNull() & F.col("url").contains("items/item_"))
 
 
-def parse_panel_pages(pages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def parse_panel_pages(pages: DataFrame, carry: tuple[str, ...] = (),
+                      spread_rows: bool = True) -> DataFrame:
     """Raw texts of panel pages whose last h3 is the nutrition heading.
 
-    ``carry`` names extra page columns (such as ``url`` or ``fetched_at``) to keep.
+    ``carry`` names extra page columns (such as ``url`` or ``fetched_at``) to
+    keep; ``spread_rows`` as in :func:`parse_card_pages`.
     """
     schema = StructType(PANEL_RAW_SCHEMA.fields + [
         f for f in pages.schema.fields if f.name in carry])
     cols = [f.name for f in schema.fields]
-    picked = spread(panel_product_pages(pages).select("page_id", "html", *carry))
+    picked = panel_product_pages(pages).select("page_id", "html", *carry)
+    picked = spread(picked) if spread_rows else picked
     return picked.mapInPandas(
         lambda it: map_pages(it, _panel_fields, cols, passthrough=("page_id", *carry)), schema)
 
@@ -181,11 +188,15 @@ def article_pages(pages: DataFrame) -> DataFrame:
                        & (F.col("url").contains("/article/") | F.col("url").contains("/post/")))
 
 
-def parse_article_pages(pages: DataFrame, carry: tuple[str, ...] = ("url",)) -> DataFrame:
+def parse_article_pages(pages: DataFrame, carry: tuple[str, ...] = ("url",),
+                        spread_rows: bool = True) -> DataFrame:
+    """Featured text and title of article and post pages; ``spread_rows`` as in
+    :func:`parse_card_pages`."""
     schema = StructType(ARTICLE_RAW_SCHEMA.fields + [
         f for f in pages.schema.fields if f.name in carry])
     cols = [f.name for f in schema.fields]
-    return spread(article_pages(pages).select("page_id", "html", *carry)).mapInPandas(
+    picked = article_pages(pages).select("page_id", "html", *carry)
+    return (spread(picked) if spread_rows else picked).mapInPandas(
         lambda it: map_pages(it, _article_fields, cols, passthrough=("page_id", *carry)), schema)
 
 

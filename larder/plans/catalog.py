@@ -118,7 +118,7 @@ def build_card_catalog(pages: DataFrame) -> DataFrame:
     # spread over the cores for parsing) before they meet the work list.
     candidates = spread(P.card_product_pages(pages))
     latest = PG.latest_successful(candidates.join(work, "url", "left_semi"), carry=("html",))
-    raw = P.parse_card_pages(latest, carry=("url",))
+    raw = P.parse_card_pages(latest, carry=("url",), spread_rows=False)
     parsed = N.parsed_lines(F.col("rows"))
     badges = F.filter(F.transform("badges", normalize_label), lambda x: x != F.lit(""))
     return raw.select(
@@ -174,14 +174,15 @@ def build_article_catalog(pages: DataFrame) -> DataFrame:
     own = pages.where(F.col("url").contains("/article/") | F.col("url").contains("/post/")
                       | F.col("url").contains("/dietary-lists/"))
     latest = PG.latest_successful(own, carry=("html",))
-    articles = P.parse_article_pages(latest.where(F.col("url").contains("/article/")))
+    articles = P.parse_article_pages(latest.where(F.col("url").contains("/article/")),
+                                     spread_rows=False)
     posts_wanted = L.extract_post_links(pages).select("url")
-    posts = P.parse_article_pages(latest.join(posts_wanted, "url", "left_semi"))
+    posts = P.parse_article_pages(latest.join(posts_wanted, "url", "left_semi"), spread_rows=False)
     a = _article_rows(articles.where(F.col("featured").isNotNull()), "article",
                       P.index_name(F.col("featured")),
                       F.regexp_extract("url", r"/article/([0-9]+)", 1).try_cast("long"))
     p = _article_rows(posts, "post", P.post_name(F.col("title")), F.col("page_id"))
-    list_lines = LB.extract_label_lists(latest).select(
+    list_lines = LB.extract_label_lists(latest, spread_rows=False).select(
         F.col("label"), F.col("item_name").alias("line"), "page_id", "pos")
     lists = LB.products_from_label_lists(list_lines)
     order = list_lines.select(
