@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from larder.functions.joins import sized_broadcast
-from larder.functions.partitions import spread
 from larder.functions.labels import normalize_label, parse_label_text, tidy_label_array
+from larder.functions.partitions import spread
 from larder.functions.text import is_blank, parse_threshold, usable_number
 from larder.operators import request_match as RM
+from larder.sources.tables import shared_root
 
 # Upper bounds the form offers, in result-column order; protein is the only lower bound.
 MAX_NUTRIENTS = ["calories", "trans_fat", "tot_fat", "sodium", "tot_carhy", "sugars"]
@@ -430,6 +431,7 @@ def match_requests(prepared_requests: DataFrame, items: DataFrame, branches: Dat
     broadcast. The prepared requests are checkpointed to the shared folder
     first, so counting and matching do not recompute them.
     """
+    shared_root(prepared_requests.sparkSession)
     reqs = prepared_requests.where(F.col("has_criteria") & ~F.col("invalid")).drop(
         "has_criteria", "invalid").checkpoint(eager=True)
     p = prepare_items(items)
