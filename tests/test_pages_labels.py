@@ -112,3 +112,23 @@ def test_merge_labels_nulls_rows_without_ingredients(spark, small_dir):
     assert joined.where(F.col("ing_info").isNull() & F.col("labels").isNotNull()).count() == 0
     assert merged.count() == rows.count()
     assert merged.where(F.size("labels") == 0).count() == 0
+
+
+def test_merge_labels_unites_all_evidence(spark):
+    # Made-up article rows and one dietary list line.
+    rows = spark.createDataFrame([
+        ("article", 1, "Organic Gluten-Free Crackers", "rice flour, salt", "{'Kosher'}"),
+        ("post", 2, "Vegan Cheese Slices", "coconut milk, starch", None),
+        ("list", 3, "Plain Tea", None, "['vegan']"),
+        ("article", 4, "Water", "  ", None),
+    ], "source string, seq long, name string, ing_info string, labels string")
+    lists = spark.createDataFrame(
+        [("kosher", "https://lists.example/kosher", 0, "Vegan Cheese  Slice")],
+        "label string, list_url string, pos long, line string")
+    got = {(r.source, r.seq): r.labels for r in LB.merge_labels(rows, lists).collect()}
+    assert got == {
+        ("article", 1): ["dairy free", "gluten free", "kosher", "organic"],
+        ("post", 2): ["kosher", "vegan"],
+        ("list", 3): None,
+        ("article", 4): None,
+    }
