@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from larder.llm.contamination import contaminated, find_contamination
 from larder.llm.exact_dedup import find_copies
 from larder.llm.jaccard_join import link_near_copies
+from larder.llm.line_templates import drop_template_lines
 from larder.llm.pieces import encode_pieces
+from larder.llm.pseudonyms import pseudonymize
 from larder.llm.quality import fit_quality, score_quality
 from larder.llm.token_counts import count_tokens
 from larder.sources.tables import read_table
@@ -71,3 +73,18 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         contaminated().alias("contaminated"))
+
+
+def pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts with personal values replaced: ``doc_id, text, n_replaced, kinds``.
+
+    The key is the setting ``spark.larder.pseudonymKey``. Where it is unset, a
+    key is drawn that nobody keeps, so the pseudonyms of that run cannot be reversed.
+    """
+    key = spark.conf.get("spark.larder.pseudonymKey", None)
+    return pseudonymize(read_table(spark, tables_dir, "documents"), key.encode() if key else os.urandom(32))
+
+
+def template_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts without recurring template lines: ``doc_id, text, n_lines, n_dropped``."""
+    return drop_template_lines(read_table(spark, tables_dir, "documents"))
