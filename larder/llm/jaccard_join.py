@@ -31,7 +31,7 @@ PERCENT = 80
 COUNTER_BITS = 17
 # Pivot rounds go on while matching all pairs across groups would cost more than this per shingle.
 PAIRS_PER_POSTING = 4
-MAX_PIVOT_ROUNDS = 6
+MAX_PIVOT_ROUNDS = 2
 
 
 def _counter(hashes: np.ndarray) -> np.ndarray:
