@@ -18,6 +18,7 @@ from larder.llm.line_templates import drop_template_lines
 from larder.llm.pieces import encode_pieces
 from larder.llm.pseudonyms import pseudonymize
 from larder.llm.quality import fit_quality, score_quality
+from larder.llm.repeated_text import remove_repeated_text
 from larder.llm.token_counts import count_tokens
 from larder.sources.tables import read_table
 
@@ -88,3 +89,9 @@ def pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def template_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Texts without recurring template lines: ``doc_id, text, n_lines, n_dropped``."""
     return drop_template_lines(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left without repeated passages: ``doc_id, n_bytes, n_removed, n_spans, kept_sha256``."""
+    return remove_repeated_text(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

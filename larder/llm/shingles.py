@@ -57,3 +57,16 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
     for i in range(width):
         total = _mixed(total + words[i:len(words) - width + 1 + i])
     return np.unique(total)
+
+
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    """Sums from which ``stretch_hashes`` takes the hash of any stretch of ``data``."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * _power_tables(len(data) + 1)[0][:len(data)], out=sums[1:])
+    return sums
+
+
+def stretch_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes in each ``[start, end)``, wherever they stand."""
+    down = _power_tables(len(sums))[1]
+    return _mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
