@@ -191,8 +191,13 @@ def assign_row_ids(df: DataFrame, order: Sequence[str], id_col: str = "id",
     counts = keyed.groupBy(*range_keys).agg(F.count(F.lit(1)).alias("_n"))
     running = F.sum("_n").over(
         Window.orderBy(*range_keys).rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.select(*range_keys, F.coalesce(running, F.lit(0)).alias("_offset"))
-    numbered = keyed.join(offsets, range_keys, "inner")
+    offsets = counts.select(*[F.col(k).alias(f"_of_{k}") for k in range_keys],
+                            F.coalesce(running, F.lit(0)).alias("_offset"))
+    # Rows without an order key form ranges of their own and are numbered too.
+    same_range = F.lit(True)
+    for k in range_keys:
+        same_range = same_range & keyed[k].eqNullSafe(offsets[f"_of_{k}"])
+    numbered = keyed.join(offsets, same_range).drop(*[f"_of_{k}" for k in range_keys])
     within = F.row_number().over(Window.partitionBy(*range_keys).orderBy(*within_order)) - 1
     return numbered.withColumn(id_col, (F.col("_offset") + within).cast("long")).drop(
         "_range", "_offset")
@@ -212,8 +217,11 @@ def assign_hashed_ids(df: DataFrame, order: Sequence[str], id_col: str = "id",
 
 
 def union_store_feeds(store_rows: DataFrame) -> DataFrame:
-    """All store feed rows as one store table with ids in feed, then line order."""
-    feed_rank = F.lit(None).cast("int")
+    """All store feed rows as one store table with ids in feed, then line order.
+
+    A feed that is not in ``STORE_FEED_ORDER`` has no place in that order and fails the job.
+    """
+    feed_rank = F.raise_error(F.concat(F.lit("unknown store feed: "), F.coalesce("feed", F.lit("NULL")))).cast("int")
     for i, f in reversed(list(enumerate(STORE_FEED_ORDER))):
         feed_rank = F.when(F.col("feed") == F.lit(f), F.lit(i)).otherwise(feed_rank)
     name = F.col("name")

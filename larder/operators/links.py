@@ -123,11 +123,12 @@ def extract_item_ids(pages: DataFrame) -> DataFrame:
         "page_id", F.explode(F.array_distinct(item_ids_of(F.col("html")))).alias("item_id"))
 
 
-def extract_post_links(pages: DataFrame, max_page: int = 42, domain: str = POST_DOMAIN) -> DataFrame:
-    """(slug, url) of distinct post links on listing pages 1 to ``max_page``."""
+def extract_post_links(pages: DataFrame, max_page: int | None = 42, domain: str = POST_DOMAIN) -> DataFrame:
+    """(slug, url) of distinct post links on listing pages 1 to ``max_page`` (None: all)."""
     number = F.regexp_extract("url", r"/page/([0-9]+)$", 1)
     listing = _with_html(pages).where(
-        (number != F.lit("")) & number.try_cast("long").between(1, max_page))
+        (number != F.lit("")) & (number.try_cast("long") >= 1)
+        & (F.lit(True) if max_page is None else number.try_cast("long") <= max_page))
     hrefs = F.filter(F.transform(any_start_tags(F.col("html")), lambda t: attr(t, "href")),
                      lambda h: h.isNotNull() & h.contains("/post/"))
     slugs = listing.select(F.explode(hrefs).alias("href")).select(

@@ -48,10 +48,19 @@ CARD_RAW_SCHEMA = StructType([
     StructField("page_id", LongType()), StructField("name", StringType()),
     StructField("ingred", StringType()), StructField("serv_size", StringType()),
     StructField("serv_token", StringType()), StructField("rows", _STR_ARRAY),
-    StructField("badges", _STR_ARRAY),
+    StructField("amount_rows", _STR_ARRAY), StructField("badges", _STR_ARRAY),
 ])
 
 
+def _without_daily_value(row: Element) -> str:
+    """A nutrition row's text without a last element that holds only a percentage."""
+    text, last = row.text(), row
+    while last.element_children():
+        last = last.element_children()[-1]
+    share = last.text()
+    return text.rstrip()[:-len(share.strip())] if share.strip().endswith("%") and last is not row else text
+
+
 def _card_fields(root: Element, row: dict) -> list[dict]:
     ingred = root.find("div", CARD_INGREDIENTS)
     if ingred is None:
@@ -66,6 +75,7 @@ def _card_fields(root: Element, row: dict) -> list[dict]:
         "serv_size": kids[-1].text() if kids else None,
         "serv_token": tokens[0] if tokens else None,
         "rows": [e.text() for e in root.find_all("div", CARD_ROW)][1:],
+        "amount_rows": [_without_daily_value(e) for e in root.find_all("div", CARD_ROW)][1:],
         "badges": [e.text() for e in root.find_all("div", CARD_BADGE)],
     }]
 

@@ -111,15 +111,20 @@ ARTICLE_CHAIN = "Harbor Pantry"
 FEED_COLUMNS = ["name", "ingred", *C.NUTRIENTS, "labels", "serv_size", "tot_serv", "store"]
 
 
-def build_card_catalog(pages: DataFrame) -> DataFrame:
-    """Card-chain feed rows: one per work-list url with a successful fetch (its latest)."""
+def build_card_catalog(pages: DataFrame, daily_values: bool = True) -> DataFrame:
+    """Card-chain feed rows: one per work-list url with a successful fetch (its latest).
+
+    Some nutrition rows end in a daily-value percentage that runs into an amount
+    without a unit ("Calories", "543", "23%"). ``daily_values=False`` leaves the
+    percentages out, so such amounts are read as printed.
+    """
     work = L.card_work_list(pages)
     # Only card product pages can yield a row, so they are selected (and
     # spread over the cores for parsing) before they meet the work list.
     candidates = spread(P.card_product_pages(pages))
     latest = PG.latest_successful(candidates.join(work, "url", "left_semi"), carry=("html",))
     raw = P.parse_card_pages(latest, carry=("url",), spread_rows=False)
-    parsed = N.parsed_lines(F.col("rows"))
+    parsed = N.parsed_lines(F.col("rows" if daily_values else "amount_rows"))
     badges = F.filter(F.transform("badges", normalize_label), lambda x: x != F.lit(""))
     return raw.select(
         "url", "page_id", "name", "ingred",
@@ -174,9 +179,10 @@ def build_article_catalog(pages: DataFrame) -> DataFrame:
     own = pages.where(F.col("url").contains("/article/") | F.col("url").contains("/post/")
                       | F.col("url").contains("/dietary-lists/"))
     latest = PG.latest_successful(own, carry=("html",))
-    articles = P.parse_article_pages(latest.where(F.col("url").contains("/article/")),
-                                     spread_rows=False)
-    posts_wanted = L.extract_post_links(pages).select("url")
+    # Recipes share the article urls; only the title tells them apart.
+    titled = F.col("url").contains("/article/") & L.title_text(F.col("html")).contains("Article")
+    articles = P.parse_article_pages(latest.where(titled), spread_rows=False)
+    posts_wanted = L.extract_post_links(pages, max_page=None).select("url")
     posts = P.parse_article_pages(latest.join(posts_wanted, "url", "left_semi"), spread_rows=False)
     a = _article_rows(articles.where(F.col("featured").isNotNull()), "article",
                       P.index_name(F.col("featured")),
@@ -239,7 +245,7 @@ def build_catalog(spark: SparkSession, pages: DataFrame, out_dir: str) -> DataFr
     article = build_article_catalog(pages).select(
         F.lit(0).alias("source_rank"), F.col("seq").alias("src_seq"),
         C.source_rank("source").alias("src_part"), *FEED_COLUMNS)
-    card = build_card_catalog(pages).select(
+    card = build_card_catalog(pages, daily_values=False).select(
         F.lit(1).alias("source_rank"), F.col("page_id").alias("src_seq"),
         F.lit(0).alias("src_part"), *FEED_COLUMNS)
     panel = build_panel_catalog(pages).select(

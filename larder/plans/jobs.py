@@ -458,9 +458,9 @@ def search_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = fresh_dir(spark, "request_stream")
     schema = spark.read.parquet(table_path(tables_dir, "search_requests")).schema
     streams.answer_request_stream(
-        spark, tables_dir, schema, _items(spark, tables_dir), _branches(spark, tables_dir),
-        out_dir=work + "/answers", checkpoint_dir=work + "/checkpoint",
-        file_glob="search_requests.parquet")
+        spark, streams.stored_table_source(table_path(tables_dir, "search_requests")), schema,
+        _items(spark, tables_dir), _branches(spark, tables_dir),
+        out_dir=work + "/answers", checkpoint_dir=work + "/checkpoint")
     return streams.read_answers(spark, work + "/answers")
 
 
@@ -468,6 +468,6 @@ def upsert_panel_items_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     """The item table kept by the page stream, after all stored pages arrived."""
     work = fresh_dir(spark, "item_stream")
     schema = spark.read.parquet(table_path(tables_dir, "shop_pages")).schema
-    streams.upsert_item_stream(spark, tables_dir, schema, table_dir=work + "/items",
-                               checkpoint_dir=work + "/checkpoint", file_glob="shop_pages.parquet")
+    streams.upsert_item_stream(spark, streams.stored_table_source(table_path(tables_dir, "shop_pages")), schema,
+                               table_dir=work + "/items", checkpoint_dir=work + "/checkpoint")
     return streams.read_items(spark, work + "/items").select(*streams.ITEM_COLUMNS)

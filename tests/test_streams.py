@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from larder.operators import search as S
+from larder.plans import jobs
 from larder.streaming import jobs as streams
 
 from helpers import rows_of
@@ -36,6 +37,16 @@ def test_request_stream_restart_equals_batch(spark, tiny_dir, tmp_path):
     assert len(got) == len(set(got))
 
 
+def test_streams_read_a_table_stored_as_file_or_folder(spark, tiny_dir, tmp_path):
+    tables = ["search_requests", "catalog_items", "catalog_branches", "shop_pages"]
+    for name in tables:
+        spark.read.parquet(f"{tiny_dir}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (jobs.search_request_stream, jobs.upsert_panel_items_stream):
+        one_file, folder = rows_of(job(spark, tiny_dir)), rows_of(job(spark, str(tmp_path)))
+        assert len(one_file) > 0
+        assert folder == one_file
+
+
 def test_item_stream_keeps_newest_page_whatever_the_order(spark, tiny_dir, tmp_path):
     pages = spark.read.parquet(f"{tiny_dir}/shop_pages.parquet").where(
         F.col("url").contains("items/item_"))
