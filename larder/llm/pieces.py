@@ -14,6 +14,7 @@ stand next to each other under that order. That leaves one path per position.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import sentencepiece
@@ -146,6 +147,12 @@ class PieceEncoder:
         return text[1:] if text.startswith(" ") else text
 
 
+@lru_cache(maxsize=1)
+def _encoder(model: bytes) -> PieceEncoder:
+    """Kept between the tasks of a worker process, with the words it remembers."""
+    return PieceEncoder(model)
+
+
 def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     """Ids of every document's whole text: ``doc_id, n_chars, n_pieces, ids, restored``.
 
@@ -158,7 +165,7 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
         docs.schema["doc_id"].dataType.simpleString())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(model)
+        encoder = _encoder(model)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -129,6 +130,12 @@ class CountTransducer:
         return chunk[:first.start()], self.count(chunk[first.start():last.start()]), chunk[last.start():]
 
 
+@lru_cache(maxsize=1)
+def _transducer(tokenizer_json: str) -> CountTransducer:
+    """Kept between the tasks of a worker process, with its states and the words it remembers."""
+    return CountTransducer(tokenizer_json)
+
+
 def count_tokens(docs: DataFrame, tokenizer_json: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """``doc_id, n_bytes, n_tokens`` of every document's whole text; NULL counts as empty.
 
@@ -143,7 +150,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, chunk_chars: int = CHUNK_
         "doc_id", "row_id", "chunk", F.substring("text", F.col("chunk") * chunk_chars + 1, F.lit(chunk_chars)).alias("text"))
 
     def map_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = CountTransducer(tokenizer_json)
+        transducer = _transducer(tokenizer_json)
         for batch in batches:
             texts = [t.as_py() for t in batch.column(3)]
             heads, counts, tails = zip(*map(transducer.state_map, texts)) if texts else ((), (), ())
@@ -154,7 +161,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, chunk_chars: int = CHUNK_
 
     @F.pandas_udf("long")
     def seam_tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        transducer = CountTransducer(tokenizer_json)
+        transducer = _transducer(tokenizer_json)
         for batch in batches:
             yield pd.Series([transducer.count(t) for t in batch], dtype="int64")
 
