@@ -8,7 +8,9 @@ lowest estimated cost. Pairs that share enough are compared on their whole texts
 
 Groups of near copies would make as many pairs as the square of their size. The
 join is after groups, not pairs, so documents are first compared with one pivot
-each, and documents already grouped together are never compared with each other.
+each, the most typical document that shares rare shingles with them. Documents
+already grouped together are never compared with each other. What is left must
+also pass a test of small sketches, which rules out pairs without losing any.
 """
 
 from __future__ import annotations
@@ -29,9 +31,8 @@ WIDTH = 5
 PERCENT = 80
 # Shingle frequencies are estimated in this many counters, whatever the input size.
 COUNTER_BITS = 17
-# Pivot rounds go on while matching all pairs across groups would cost more than this per shingle.
-PAIRS_PER_POSTING = 4
-MAX_PIVOT_ROUNDS = 2
+# Long integers in the sketch of a set.
+SKETCH_LONGS = 8
 
 
 def _counter(hashes: np.ndarray) -> np.ndarray:
@@ -56,7 +57,8 @@ def estimate_frequencies(docs: DataFrame, width: int) -> np.ndarray:
             .groupBy("counter").agg(F.sum("n").alias("n")).toPandas())
     counts = np.zeros(1 << COUNTER_BITS, np.int64)
     counts[rows["counter"]] = rows["n"]
-    return np.maximum(counts - 2 * int(np.median(counts)), 0)
+    background = np.median(counts)
+    return np.maximum(counts - int(background + 5 * np.sqrt(background)), 0)
 
 
 def _prefix(shingles: np.ndarray, frequency: np.ndarray, percent: int) -> np.ndarray:
@@ -73,45 +75,72 @@ def _prefix(shingles: np.ndarray, frequency: np.ndarray, percent: int) -> np.nda
     return shingles[order[:shortest + int(np.argmin(met * (1 + 4 / (1 + extra))))]]
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit per bucket of shingles: whether the set holds an odd number of them.
+
+    Two sketches differ in no more bits than the sets differ in shingles.
+    """
+    buckets = 64 * SKETCH_LONGS
+    odd = np.bincount((shingles % np.uint64(buckets)).astype(np.int64), minlength=buckets) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def shingle_prefixes(docs: DataFrame, frequency: np.ndarray, width: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, sign_1, sign_2, prefix``; equal sets have equal signs."""
+    """``doc_id, n_shingles, sign_1, sign_2, typical, sketch, prefix``; equal sets have equal signs.
+
+    ``typical`` is high where other documents have most of the shingles too.
+    """
     counters = docs.sparkSession.sparkContext.broadcast(frequency)
     doc_type = docs.schema["doc_id"].dataType.simpleString()
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, first, second, prefixes = [], [], [], []
+            rows = []
             for text in batch.column(1):
                 shingles = shingle_set(text.as_py().encode(), width)
-                sizes.append(len(shingles))
-                first.append(shingles.sum(dtype=np.uint64))
-                second.append((shingles * (shingles >> np.uint64(7) | np.uint64(1))).sum(dtype=np.uint64))
-                prefixes.append(_prefix(shingles, counters.value, percent).view(np.int64))
-            signs = [pa.array(np.array(s, np.uint64).view(np.int64)) for s in (first, second)]
+                often = np.log1p(counters.value[_counter(shingles)])
+                rows.append((len(shingles), shingles.sum(dtype=np.uint64).view(np.int64),
+                             (shingles * (shingles >> np.uint64(7) | np.uint64(1))).sum(dtype=np.uint64).view(np.int64),
+                             often.mean() if len(often) else 0.0, _sketch(shingles),
+                             _prefix(shingles, counters.value, percent).view(np.int64)))
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), *signs, pa.array(prefixes, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "sign_1", "sign_2", "prefix"])
+                [batch.column(0), *[pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]],
+                names=["doc_id", "n_shingles", "sign_1", "sign_2", "typical", "sketch", "prefix"])
 
     return docs.select("doc_id", whole_text().alias("text")).mapInArrow(
-        build, f"doc_id {doc_type}, n_shingles long, sign_1 long, sign_2 long, prefix array<long>")
+        build, f"doc_id {doc_type}, n_shingles long, sign_1 long, sign_2 long, typical double, "
+               "sketch array<long>, prefix array<long>")
+
 
+def _side(facts: DataFrame, side: str) -> DataFrame:
+    """``facts`` with columns named for one side of a pair."""
+    return facts.select(F.col("doc_id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in facts.columns if c != "doc_id"])
 
-def _can_be_similar(shared: Column, percent: int) -> Column:
+
+def _sketches_allow(percent: int) -> Column:
+    """False only for pairs whose sets differ in too many shingles to be similar."""
+    differing = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_LONGS)), F.lit(0))
+    return (100 + percent) * differing <= (100 - percent) * (F.col("n_shingles_a") + F.col("n_shingles_b"))
+
+
+def _shared_allow(percent: int) -> Column:
     """Whether sets that share ``shared`` prefix shingles may reach the similarity.
 
     All shingles after the shorter covered part might be shared as well.
     """
-    most = shared + F.greatest(F.col("n_a") - F.col("p_a"), F.col("n_b") - F.col("p_b"))
-    return (100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))
+    most = F.col("shared") + F.greatest(F.col("n_shingles_a") - F.col("n_prefix_a"), F.col("n_shingles_b") - F.col("n_prefix_b"))
+    return (100 + percent) * most >= percent * (F.col("n_shingles_a") + F.col("n_shingles_b"))
 
 
 def similar_pairs(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose shingle sets are alike enough, compared on whole texts."""
     texts = docs.select("doc_id", whole_text().alias("text"))
     doc_type = docs.schema["doc_id"].dataType.simpleString()
-    with_texts = (pairs.select("a", "b")
-                  .join(texts.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a")
-                  .join(texts.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b"))
+
+    def texts_of(side: str) -> DataFrame:
+        asked = pairs.select(F.col(side).alias("doc_id")).distinct()
+        return texts.join(asked, "doc_id", "left_semi").withColumnsRenamed({"doc_id": side, "text": f"text_{side}"})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,32 +154,30 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -
                 keep.append(both > 0 and 100 * both >= percent * (len(one) + len(other) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return with_texts.select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {doc_type}, b {doc_type}")
+    return (pairs.select("a", "b").join(texts_of("a"), "a").join(texts_of("b"), "b")
+            .select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {doc_type}, b {doc_type}"))
 
 
-def _pivot_pairs(postings: DataFrame, seed: int, percent: int) -> DataFrame:
-    """One pair per document: with the pivot of its shingles that it shares most of them with."""
-    side = F.struct("doc_id", "n_shingles", "n_prefix", "component")
-    pivots = postings.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("component", F.lit(seed)), side.alias("doc"))).alias("pivot"))
-    shared = (postings.join(pivots.select("shingle", "pivot.doc"), "shingle")
-              .where("component != doc.component")
-              .groupBy(F.col("doc_id").alias("a"), F.col("doc.doc_id").alias("b"))
-              .agg(F.count(F.lit(1)).alias("shared"), F.first("n_shingles").alias("n_a"), F.first("n_prefix").alias("p_a"),
-                   F.first("doc.n_shingles").alias("n_b"), F.first("doc.n_prefix").alias("p_b")))
-    return (shared.where(_can_be_similar(F.col("shared"), percent))
+def _pivot_pairs(postings: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
+    """One pair per document: with the pivot of its shingles that looks most like it."""
+    pivots = postings.groupBy("shingle").agg(F.max_by("doc_id", F.struct("typical", "doc_id")).alias("b"))
+    shared = (postings.join(pivots, "shingle").where("doc_id != b")
+              .groupBy(F.col("doc_id").alias("a"), "b").agg(F.count(F.lit(1)).alias("shared")))
+    return (shared.join(_side(facts, "a"), "a").join(_side(facts, "b"), "b")
+            .where(_shared_allow(percent) & _sketches_allow(percent))
             .groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b")))
 
 
-def _all_pairs(postings: DataFrame, percent: int) -> DataFrame:
-    """Every pair from different groups that shares enough prefix shingles."""
-    a = postings.select("shingle", *[F.col(c).alias(n) for c, n in
-                                     (("doc_id", "a"), ("n_shingles", "n_a"), ("n_prefix", "p_a"), ("component", "c_a"))])
-    b = postings.select("shingle", *[F.col(c).alias(n) for c, n in
-                                     (("doc_id", "b"), ("n_shingles", "n_b"), ("n_prefix", "p_b"), ("component", "c_b"))])
-    alike = (100 * F.col("n_a") >= percent * F.col("n_b")) & (100 * F.col("n_b") >= percent * F.col("n_a"))
-    return (a.join(b, "shingle").where((F.col("c_a") < F.col("c_b")) & alike)
-            .groupBy("a", "b", "n_a", "n_b", "p_a", "p_b").agg(F.count(F.lit(1)).alias("shared"))
-            .where(_can_be_similar(F.col("shared"), percent)))
+def _pairs_across(postings: DataFrame, facts: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Every pair from different groups that may be similar."""
+    grouped = postings.select("doc_id", "shingle").join(components, "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id"))
+    crossing = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    grouped = grouped.join(crossing.select("shingle"), "shingle", "left_semi").join(facts, "doc_id")
+    a, b = (_side(grouped, side).withColumnRenamed(f"shingle_{side}", "shingle") for side in "ab")
+    return (a.join(b, "shingle").where((F.col("component_a") < F.col("component_b")) & _sketches_allow(percent))
+            .groupBy("a", "b", "n_shingles_a", "n_shingles_b", "n_prefix_a", "n_prefix_b")
+            .agg(F.count(F.lit(1)).alias("shared")).where(_shared_allow(percent)).select("a", "b"))
 
 
 def link_near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -167,34 +194,20 @@ def link_near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT
     sign = ["n_shingles", "sign_1", "sign_2"]
     # Documents with equal sets are linked through the first of them.
     classes = stored(sets.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(sign)
-                     .agg(F.min(F.struct("doc_id", "prefix")).alias("first"))
-                     .select(*sign, "first.doc_id", "first.prefix"), f"{work}/classes")
-    postings = classes.select("doc_id", "n_shingles", F.size("prefix").alias("n_prefix"), F.explode("prefix").alias("shingle"))
+                     .agg(F.min(F.struct("doc_id", "typical", "sketch", "prefix")).alias("first"))
+                     .select(*sign, "first.*"), f"{work}/classes")
+    facts = classes.select("doc_id", "n_shingles", F.size("prefix").alias("n_prefix"), "sketch")
+    postings = classes.select("doc_id", "typical", F.explode("prefix").alias("shingle"))
     several = postings.groupBy("shingle").count().where("count > 1").select("shingle")
     postings = stored(postings.join(several, "shingle"), f"{work}/postings")
-    n_postings = postings.count()
-
-    found = None
-    components = None
-    for attempt in range(MAX_PIVOT_ROUNDS + 1):
-        if components is None:
-            grouped = postings.withColumn("component", F.col("doc_id"))
-        else:
-            grouped = postings.join(components, "doc_id", "left").withColumn(
-                "component", F.coalesce("component", "doc_id"))
-        sizes = grouped.groupBy("shingle", "component").count()
-        crossing = (sizes.groupBy("shingle").agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("within"))
-                    .where("n * n > within"))
-        cost = crossing.agg(F.sum(F.expr("(n * n - within) / 2"))).first()[0] or 0
-        grouped = grouped.join(crossing.select("shingle"), "shingle", "left_semi")
-        last = cost <= PAIRS_PER_POSTING * n_postings or attempt == MAX_PIVOT_ROUNDS
-        pairs = _all_pairs(grouped, percent) if last else _pivot_pairs(grouped, attempt, percent)
-        pairs = stored(pairs.select("a", "b"), f"{work}/pairs-{attempt}")
-        links = stored(similar_pairs(docs, pairs, width, percent), f"{work}/links-{attempt}")
-        found = links if found is None else found.unionByName(links)
-        components = connected_components(found, f"{work}/components-{attempt}")
-        if last:
-            break
+
+    pairs = stored(_pivot_pairs(postings, facts, percent), f"{work}/pivot-pairs")
+    links = stored(similar_pairs(docs, pairs, width, percent), f"{work}/pivot-links")
+    components = connected_components(links, f"{work}/pivot-components")
+    pairs = stored(_pairs_across(postings, facts, components, percent), f"{work}/pairs")
+    links = links.unionByName(stored(similar_pairs(docs, pairs, width, percent), f"{work}/links"))
+    components = connected_components(links, f"{work}/components")
+
     first = classes.join(components, "doc_id", "left").select(*sign, F.coalesce("component", "doc_id").alias("component"))
     return (sets.join(first, sign, "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))

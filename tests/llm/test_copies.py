@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
-from larder.llm import jaccard_join
 from larder.llm.exact_dedup import drop_copies, find_copies
 from larder.llm.jaccard_join import keep_one_per_group, link_near_copies
 
@@ -66,13 +65,26 @@ def _expected_groups(rows):
     return {d: (len(s), top(d)) for d, s in sets.items()}
 
 
-@pytest.mark.parametrize("pairs_per_posting", [4, 0])
-def test_near_copies_match_all_pairs(odd_docs, odd_rows, monkeypatch, pairs_per_posting):
-    monkeypatch.setattr(jaccard_join, "PAIRS_PER_POSTING", pairs_per_posting)
+def test_near_copies_match_all_pairs(odd_docs, odd_rows):
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in link_near_copies(odd_docs).collect()}
     assert found == _expected_groups(odd_rows)
 
 
+def test_large_groups_of_ever_further_copies_match_all_pairs(spark):
+    """Copies of copies: most are alike to some others, but not to the typical document."""
+    rng = random.Random(8)
+    texts = [[f"w{rng.randrange(900)}" for _ in range(90)]]
+    for _ in range(250):
+        copy = list(rng.choice(texts))
+        for _ in range(rng.randint(1, 3)):
+            copy[rng.randrange(len(copy))] = f"w{rng.randrange(900)}"
+        texts.append(copy)
+    rows = [(i, " ".join(text)) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in link_near_copies(docs).collect()}
+    assert found == _expected_groups(rows)
+
+
 def test_near_copies_of_stored_documents_match_all_pairs(spark, tiny_dir):
     docs = spark.read.parquet(f"{tiny_dir}/documents.parquet")
     rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]
