@@ -67,7 +67,7 @@ def _prefix(shingles: np.ndarray, frequency: np.ndarray, percent: int) -> np.nda
     if not n:
         return shingles
     often = frequency[_counter(shingles)]
-    order = np.lexsort((shingles, often))
+    order = np.argsort(often, kind="stable")
     shortest = n - (percent * n + 99) // 100 + 1
     # With e more shingles in the prefix, e more must be shared.
     extra = np.arange(min(n - shortest, 8) + 1)
@@ -127,9 +127,13 @@ def _sketches_allow(percent: int) -> Column:
 def _shared_allow(percent: int) -> Column:
     """Whether sets that share ``shared`` prefix shingles may reach the similarity.
 
-    All shingles after the shorter covered part might be shared as well.
+    One of the two prefixes ends first in the common order. Beyond its end, at most
+    its own other shingles are shared, and at most what the other set has after the
+    last shared one (``last_a``, ``last_b``: its place in either prefix).
     """
-    most = F.col("shared") + F.greatest(F.col("n_shingles_a") - F.col("n_prefix_a"), F.col("n_shingles_b") - F.col("n_prefix_b"))
+    most = F.col("shared") + F.greatest(
+        F.least(F.col("n_shingles_a") - F.col("n_prefix_a"), F.col("n_shingles_b") - F.col("last_b")),
+        F.least(F.col("n_shingles_b") - F.col("n_prefix_b"), F.col("n_shingles_a") - F.col("last_a")))
     return (100 + percent) * most >= percent * (F.col("n_shingles_a") + F.col("n_shingles_b"))
 
 
@@ -160,9 +164,10 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -
 
 def _pivot_pairs(postings: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
     """One pair per document: with the pivot of its shingles that looks most like it."""
-    pivots = postings.groupBy("shingle").agg(F.max_by("doc_id", F.struct("typical", "doc_id")).alias("b"))
-    shared = (postings.join(pivots, "shingle").where("doc_id != b")
-              .groupBy(F.col("doc_id").alias("a"), "b").agg(F.count(F.lit(1)).alias("shared")))
+    pivots = postings.groupBy("shingle").agg(F.max(F.struct("typical", "doc_id", "place")).alias("pivot"))
+    shared = (postings.join(pivots, "shingle").where("doc_id != pivot.doc_id")
+              .groupBy(F.col("doc_id").alias("a"), F.col("pivot.doc_id").alias("b"))
+              .agg(F.count(F.lit(1)).alias("shared"), F.max("place").alias("last_a"), F.max("pivot.place").alias("last_b")))
     return (shared.join(_side(facts, "a"), "a").join(_side(facts, "b"), "b")
             .where(_shared_allow(percent) & _sketches_allow(percent))
             .groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b")))
@@ -170,14 +175,15 @@ def _pivot_pairs(postings: DataFrame, facts: DataFrame, percent: int) -> DataFra
 
 def _pairs_across(postings: DataFrame, facts: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Every pair from different groups that may be similar."""
-    grouped = postings.select("doc_id", "shingle").join(components, "doc_id", "left").withColumn(
+    grouped = postings.select("doc_id", "shingle", "place").join(components, "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
     crossing = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     grouped = grouped.join(crossing.select("shingle"), "shingle", "left_semi").join(facts, "doc_id")
     a, b = (_side(grouped, side).withColumnRenamed(f"shingle_{side}", "shingle") for side in "ab")
     return (a.join(b, "shingle").where((F.col("component_a") < F.col("component_b")) & _sketches_allow(percent))
             .groupBy("a", "b", "n_shingles_a", "n_shingles_b", "n_prefix_a", "n_prefix_b")
-            .agg(F.count(F.lit(1)).alias("shared")).where(_shared_allow(percent)).select("a", "b"))
+            .agg(F.count(F.lit(1)).alias("shared"), F.max("place_a").alias("last_a"), F.max("place_b").alias("last_b"))
+            .where(_shared_allow(percent)).select("a", "b"))
 
 
 def link_near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -197,7 +203,8 @@ def link_near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT
                      .agg(F.min(F.struct("doc_id", "typical", "sketch", "prefix")).alias("first"))
                      .select(*sign, "first.*"), f"{work}/classes")
     facts = classes.select("doc_id", "n_shingles", F.size("prefix").alias("n_prefix"), "sketch")
-    postings = classes.select("doc_id", "typical", F.explode("prefix").alias("shingle"))
+    postings = classes.select("doc_id", "typical", F.posexplode("prefix").alias("place", "shingle")).withColumn(
+        "place", F.col("place") + 1)
     several = postings.groupBy("shingle").count().where("count > 1").select("shingle")
     postings = stored(postings.join(several, "shingle"), f"{work}/postings")
 
