@@ -11,6 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Sequence
 
+# Answers kept per grammar before it starts afresh.
+REMEMBERED = 1_000_000
+
 
 class PieceGrammar:
     """Which pieces exist and which may stand next to each other.
@@ -24,7 +27,8 @@ class PieceGrammar:
         self.rank = rank
         self.longest = max(map(len, self.pieces), default=1)
         self.prefixes = {p[:n] for p in self.pieces for n in range(1, len(p) + 1)}
-        self._follows: dict = {}
+        self.known: dict = {}                    # answers of ``follows``
+        self.steps: dict = {}                    # answers of ``step``
 
     def merge(self, text) -> list:
         """Merge neighbours by rank, leftmost first among equals."""
@@ -41,9 +45,24 @@ class PieceGrammar:
     def follows(self, left, right) -> bool:
         """Whether ``right`` may come after ``left``; None as ``left`` is the start of a word."""
         key = (left, right)
-        if key not in self._follows:
-            if len(self._follows) > 1_000_000:
-                self._follows.clear()
+        if key not in self.known:
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
             joined = right if left is None else left + right
-            self._follows[key] = self.merge(joined) == ([right] if left is None else [left, right])
-        return self._follows[key]
+            self.known[key] = self.merge(joined) == ([right] if left is None else [left, right])
+        return self.known[key]
+
+    def step(self, state, unit) -> tuple:
+        """Read one more ``unit`` after ``state``, the longest end of the text that begins a piece.
+
+        Returns the next state and all pieces that end here, longest first. A unit
+        counts as a piece by itself.
+        """
+        grown = state + unit
+        while grown and grown not in self.prefixes:
+            grown = grown[1:]
+        endings = [grown[i:] for i in range(len(grown) - 1) if grown[i:] in self.pieces]
+        if len(self.steps) > REMEMBERED:
+            self.steps.clear()
+        self.steps[state, unit] = answer = grown, (*endings, unit)
+        return answer

@@ -1,7 +1,7 @@
 """SentencePiece ids by a left-to-right Viterbi pass with a bounded window.
 
-The pass keeps one backpointer for each of the last positions, as many as the
-longest piece has characters. As soon as all backpointer paths that can still be
+The pass keeps one backpointer for each of the last positions, about twice as many
+as the longest piece has characters. As soon as all backpointer paths that can still be
 continued run through one boundary, the pieces before it are final: their ids are
 given out and forgotten. So a text of any length needs only the window.
 
@@ -13,7 +13,8 @@ stand next to each other under that order. That leaves one path per position.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -26,7 +27,9 @@ from larder.llm.texts import whole_text
 
 SPACE = "▁"
 # Words repeat, so their ids are remembered up to this many words per task.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 400_000
+# Cut before each run of blanks: no piece has a blank after another character.
+WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
 class PieceEncoder:
@@ -46,42 +49,34 @@ class PieceEncoder:
         self.remembered: dict[str, list[int]] = {}
 
     def _ids_of(self, piece: str) -> list[int]:
-        if piece in self.ids:
-            return [self.ids[piece]]
+        """Ids of a character that is no piece."""
         if not self.byte_ids:
             return [self.unknown]
         return [self.byte_ids[b] for b in piece.encode()]
 
-    def stream(self, characters: Iterator[str]) -> Iterator[int]:
+    def stream(self, characters: Iterable[str]) -> Iterator[int]:
         """Ids of the characters, given out as soon as no later character can change them."""
         grammar = self.grammar
-        window = ""                              # characters since the last boundary given out
+        steps, known = grammar.steps, grammar.known
         last: list[str | None] = [None]          # last piece of each prefix of the window
-        live = [0]                               # starts from which a piece may still grow
+        state = ""                               # end of the window from which a piece may still grow
         for char in characters:
-            window += char
-            end = len(window)
-            last.append(None)
-            still = []
-            for start in live:
-                piece = window[start:end]
-                known = piece in grammar.prefixes
-                if known:
-                    still.append(start)
-                if last[end] is None and (piece in grammar.pieces or end - start == 1) \
-                        and grammar.follows(last[start], piece):
-                    last[end] = piece
-            live = [*still, end]
-            if end >= grammar.longest:
+            state, endings = steps.get((state, char)) or grammar.step(state, char)
+            for piece in endings:
+                left = last[-len(piece)]
+                follows = known.get((left, piece))
+                if follows or follows is None and grammar.follows(left, piece):
+                    last.append(piece)
+                    break
+            if len(last) > 2 * grammar.longest:
+                end = len(last) - 1
+                live = [end, *[end - n for n in range(1, len(state) + 1) if state[-n:] in grammar.prefixes]]
                 paths = [self._boundaries(last, start) for start in live]
-                common = set(paths[0]).intersection(*paths[1:])
-                if settled := max(common):
+                if settled := max(set(paths[0]).intersection(*paths[1:])):
                     yield from self._walk(last, settled)
                     # The piece before the boundary stays known: the next one must suit it.
-                    before = last[settled]
-                    window, last = window[settled:], [before, *last[settled + 1:]]
-                    live = [s - settled for s in live]
-        yield from self._walk(last, len(window))
+                    last = last[settled:]
+        yield from self._walk(last, len(last) - 1)
 
     @staticmethod
     def _boundaries(last: list, end: int) -> list[int]:
@@ -96,7 +91,8 @@ class PieceEncoder:
         while end > 0:
             pieces.append(last[end])
             end -= len(last[end])
-        return [i for piece in reversed(pieces) for i in self._ids_of(piece)]
+        ids = self.ids
+        return [i for piece in reversed(pieces) for i in ((ids[piece],) if piece in ids else self._ids_of(piece))]
 
     def encode(self, text: str) -> list[int]:
         """Ids of a whole text; a blank before a word belongs to the word."""
@@ -104,10 +100,10 @@ class PieceEncoder:
             return []
         ids: list[int] = []
         remembered = self.remembered
-        for word in self._words(SPACE + text.replace(" ", SPACE)):
+        for word in WORDS.findall(SPACE + text.replace(" ", SPACE)):
             known = remembered.get(word)
             if known is None:
-                known = list(self.stream(iter(word)))
+                known = list(self.stream(word))
                 if len(word) <= 64:
                     if len(remembered) >= REMEMBERED_WORDS:
                         remembered.clear()
@@ -115,21 +111,6 @@ class PieceEncoder:
             ids += known
         return ids
 
-    @staticmethod
-    def _words(text: str) -> Iterator[str]:
-        """Cut before each run of blanks: no piece has a blank after another character."""
-        blanks = ""
-        parts = text.split(SPACE)
-        if parts[0]:
-            yield parts[0]
-        for part in parts[1:]:
-            blanks += SPACE
-            if part:
-                yield blanks + part
-                blanks = ""
-        if blanks:
-            yield blanks
-
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``; control ids have none, and the blank put first is taken off."""
         out, names, raw = [], self.names, bytearray()
