@@ -38,12 +38,14 @@ class PieceEncoder:
     def __init__(self, model: bytes):
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(library.vocab_size())
-        self.names = [library.id_to_piece(i) for i in ids]
-        self.byte_ids = {int(self.names[i][3:5], 16): i for i in ids if library.is_byte(i)}
-        self.bytes_of = {i: b for b, i in self.byte_ids.items()}
-        self.control = {i for i in ids if library.is_control(i) or library.is_unknown(i)}
+        names = [library.id_to_piece(i) for i in ids]
+        self.byte_ids = {int(names[i][3:5], 16): i for i in ids if library.is_byte(i)}
+        control = {i for i in ids if library.is_control(i) or library.is_unknown(i)}
+        self.bytes_of = [b"" if i in control else name.encode() for i, name in enumerate(names)]
+        for byte, i in self.byte_ids.items():
+            self.bytes_of[i] = bytes([byte])
         self.unknown = library.unk_id()
-        self.ids = {self.names[i]: i for i in ids if i not in self.control and i not in self.bytes_of}
+        self.ids = {names[i]: i for i in ids if i not in control and not library.is_byte(i)}
         scores = {p: -library.get_score(i) for p, i in self.ids.items()}
         self.grammar = PieceGrammar(list(self.ids), lambda a, b: scores.get(a + b))
         self.remembered: dict[str, list[int]] = {}
@@ -113,18 +115,7 @@ class PieceEncoder:
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``; control ids have none, and the blank put first is taken off."""
-        out, names, raw = [], self.names, bytearray()
-        for i in ids:
-            if i in self.bytes_of:
-                raw.append(self.bytes_of[i])
-                continue
-            if raw:
-                out.append(raw.decode("utf-8", "replace"))
-                raw.clear()
-            if i not in self.control:
-                out.append(names[i])
-        out.append(raw.decode("utf-8", "replace"))
-        text = "".join(out).replace(SPACE, " ")
+        text = b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace").replace(SPACE, " ")
         return text[1:] if text.startswith(" ") else text
 
 
