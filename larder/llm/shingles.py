@@ -59,6 +59,12 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
     return np.unique(total)
 
 
+def piece_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of the 16 bytes from each position on."""
+    words = np.ndarray(len(text) - 7, "<u8", text, strides=(1,)).astype(np.uint64)
+    return _mixed(_mixed(words[:-8] + np.uint64(_BASE)) + words[8:])
+
+
 def prefix_sums(data: np.ndarray) -> np.ndarray:
     """Sums from which ``stretch_hashes`` takes the hash of any stretch of ``data``."""
     sums = np.zeros(len(data) + 1, np.uint64)
