@@ -7,6 +7,10 @@ that holds a licence file.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +44,23 @@ def _squared(terms: Column, weights: Column, rare: Column) -> Column:
     return F.aggregate(terms, F.lit(0.0), lambda total, term: total + F.pow(F.coalesce(weights[term], rare), F.lit(2.0)))
 
 
+def _telling_terms(notices: list[list[str]], idf: dict[str, float], similarity: float) -> set[str]:
+    """Terms of which every line holds one that is as similar as ``similarity`` to a notice.
+
+    The shared terms of such a line carry at least ``similarity`` squared of the notice's
+    squared length, so the commonest terms below that share cannot be all it has.
+    """
+    telling = set()
+    for terms in notices:
+        enough = similarity ** 2 * sum(idf[t] ** 2 for t in terms) * (1 - 1e-9)
+        held = 0.0
+        for term in sorted(terms, key=lambda t: (idf[t], t)):
+            held += idf[term] ** 2
+            if held >= enough:
+                telling.add(term)
+    return telling
+
+
 def find_notices(files: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``path, license, similarity``: the best notice of each file that has one."""
     spark = files.sparkSession
@@ -47,19 +68,23 @@ def find_notices(files: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         "license", _terms(F.col("notice")).alias("terms")).collect()
     vocabulary = sorted({t for n in notices for t in n["terms"]})
     known = F.array(*map(F.lit, vocabulary))
-    lines = (files.select("path", F.explode(F.split(whole_text(), "\n")).alias("line"))
-             .select("path", _terms(F.col("line")).alias("terms")))
+    lines = files.select("path", F.explode(F.split(whole_text(), "\n")).alias("line"))
     # One count per word of the notices, over all lines of all files.
-    counts = lines.select(F.explode(F.array_union(F.array_intersect("terms", known), F.array(F.lit("")))).alias("term")
-                          ).groupBy("term").count()
+    counts = (lines.groupBy(F.array_intersect(known, _terms(F.col("line"))).alias("terms")).count()
+              .select(F.explode(F.array_append("terms", F.lit(""))).alias("term"), "count")
+              .groupBy("term").agg(F.sum("count").alias("count")))
     n_lines = {r["term"]: r["count"] for r in counts.collect()}
     total = n_lines.get("", 0)
-    idf = F.create_map(*[x for t in vocabulary
-                         for x in (F.lit(t), F.log(F.lit((total + 1) / (n_lines.get(t, 0) + 1))) + 1)])
-    rare = F.log(F.lit(total + 1.0)) + 1
+    weights = {t: math.log((total + 1) / (n_lines.get(t, 0) + 1)) + 1 for t in vocabulary}
+    idf = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
+    rare = F.lit(math.log(total + 1) + 1)
     each = F.array(*[F.struct(F.lit(n["license"]).alias("license"), F.array(*map(F.lit, n["terms"])).alias("terms"))
                      for n in notices])
-    close = lines.where(F.size(F.array_intersect("terms", known)) > 1).withColumn("notice", F.explode(each))
+    # A plain search for these words spares most lines from being split again.
+    telling = [F.contains(F.col("lower"), F.lit(t))
+               for t in sorted(_telling_terms([n["terms"] for n in notices], weights, similarity))]
+    close = (lines.select("path", "line", ascii_lower(F.col("line")).alias("lower")).where(reduce(or_, telling))
+             .select("path", _terms(F.col("line")).alias("terms"), F.explode(each).alias("notice")))
     shared = _squared(F.array_intersect("terms", "notice.terms"), idf, rare)
     cosine = shared / F.sqrt(_squared(F.col("terms"), idf, rare) * _squared(F.col("notice.terms"), idf, rare))
     return (close.select("path", F.col("notice.license").alias("license"), cosine.alias("similarity"))

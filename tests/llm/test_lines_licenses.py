@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from larder.llm.licenses import scan_licenses
+from itertools import combinations
+
+from larder.llm.licenses import _telling_terms, scan_licenses
 from larder.llm.line_templates import drop_template_lines
 
 
@@ -33,3 +35,14 @@ def test_files_take_their_notice_or_that_of_the_nearest_folder(spark):
     assert scan_licenses(files.limit(0)).count() == 0
     bare = files.where("path != 'LICENSE' AND path LIKE 'a/y%'")
     assert {r.license for r in scan_licenses(bare).collect()} == {None}
+
+
+def test_every_similar_line_holds_a_telling_term():
+    weights = {"the": 1.1, "under": 1.4, "license": 3.0, "mit": 4.5, "released": 4.0}
+    telling = _telling_terms([list(weights)], weights, 0.8)
+    assert telling < set(weights)
+    length = sum(w * w for w in weights.values())
+    for size in range(len(weights) + 1):
+        for line in combinations(weights, size):
+            cosine = (sum(weights[t] ** 2 for t in line) / length) ** 0.5
+            assert cosine < 0.8 or telling.intersection(line)
