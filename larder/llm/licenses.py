@@ -35,8 +35,8 @@ SIMILARITY = 0.8
 
 
 def _terms(text: Column) -> Column:
-    """Distinct words and version numbers, ASCII letters lower-cased."""
-    return F.array_distinct(F.array_remove(F.split(ascii_lower(text), r"[^\p{L}\p{N}.]+|\.(?!\d)"), ""))
+    """Distinct words and version numbers of a text in lower case."""
+    return F.array_distinct(F.array_remove(F.split(text, r"[^\p{L}\p{N}.]+|\.(?!\d)"), ""))
 
 
 def _squared(terms: Column, weights: Column, rare: Column) -> Column:
@@ -44,20 +44,18 @@ def _squared(terms: Column, weights: Column, rare: Column) -> Column:
     return F.aggregate(terms, F.lit(0.0), lambda total, term: total + F.pow(F.coalesce(weights[term], rare), F.lit(2.0)))
 
 
-def _telling_terms(notices: list[list[str]], idf: dict[str, float], similarity: float) -> set[str]:
-    """Terms of which every line holds one that is as similar as ``similarity`` to a notice.
+def _telling_terms(terms: list[str], idf: dict[str, float], similarity: float) -> list[str]:
+    """Terms of a notice of which every line has one that is as similar as ``similarity``.
 
     The shared terms of such a line carry at least ``similarity`` squared of the notice's
     squared length, so the commonest terms below that share cannot be all it has.
     """
-    telling = set()
-    for terms in notices:
-        enough = similarity ** 2 * sum(idf[t] ** 2 for t in terms) * (1 - 1e-9)
-        held = 0.0
-        for term in sorted(terms, key=lambda t: (idf[t], t)):
-            held += idf[term] ** 2
-            if held >= enough:
-                telling.add(term)
+    enough = similarity ** 2 * sum(idf[t] ** 2 for t in terms) * (1 - 1e-9)
+    telling, held = [], 0.0
+    for term in sorted(terms, key=lambda t: (idf[t], t)):
+        held += idf[term] ** 2
+        if held >= enough:
+            telling.append(term)
     return telling
 
 
@@ -65,10 +63,10 @@ def find_notices(files: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``path, license, similarity``: the best notice of each file that has one."""
     spark = files.sparkSession
     notices = spark.createDataFrame(NOTICES, "license string, notice string").select(
-        "license", _terms(F.col("notice")).alias("terms")).collect()
+        "license", _terms(ascii_lower(F.col("notice"))).alias("terms")).collect()
     vocabulary = sorted({t for n in notices for t in n["terms"]})
     known = F.array(*map(F.lit, vocabulary))
-    lines = files.select("path", F.explode(F.split(whole_text(), "\n")).alias("line"))
+    lines = files.select("path", F.explode(F.split(ascii_lower(whole_text()), "\n")).alias("line"))
     # One count per word of the notices, over all lines of all files.
     counts = (lines.groupBy(F.array_intersect(known, _terms(F.col("line"))).alias("terms")).count()
               .select(F.explode(F.array_append("terms", F.lit(""))).alias("term"), "count")
@@ -78,13 +76,14 @@ def find_notices(files: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     weights = {t: math.log((total + 1) / (n_lines.get(t, 0) + 1)) + 1 for t in vocabulary}
     idf = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
     rare = F.lit(math.log(total + 1) + 1)
-    each = F.array(*[F.struct(F.lit(n["license"]).alias("license"), F.array(*map(F.lit, n["terms"])).alias("terms"))
-                     for n in notices])
-    # A plain search for these words spares most lines from being split again.
-    telling = [F.contains(F.col("lower"), F.lit(t))
-               for t in sorted(_telling_terms([n["terms"] for n in notices], weights, similarity))]
-    close = (lines.select("path", "line", ascii_lower(F.col("line")).alias("lower")).where(reduce(or_, telling))
-             .select("path", _terms(F.col("line")).alias("terms"), F.explode(each).alias("notice")))
+    telling = [_telling_terms(n["terms"], weights, similarity) for n in notices]
+    each = F.array(*[F.struct(F.lit(n["license"]).alias("license"), F.array(*map(F.lit, n["terms"])).alias("terms"),
+                              F.array(*map(F.lit, words)).alias("telling")) for n, words in zip(notices, telling)])
+    # A plain search for telling words spares many lines from being split again.
+    hints = [F.contains(F.col("line"), F.lit(t)) for t in sorted({t for words in telling for t in words})]
+    close = (lines.where(reduce(or_, hints)).select("path", _terms(F.col("line")).alias("terms"))
+             .select("path", "terms", F.array_intersect(known, "terms").alias("known"))
+             .select("path", "terms", F.explode(F.filter(each, lambda n: F.arrays_overlap("known", n["telling"]))).alias("notice")))
     shared = _squared(F.array_intersect("terms", "notice.terms"), idf, rare)
     cosine = shared / F.sqrt(_squared(F.col("terms"), idf, rare) * _squared(F.col("notice.terms"), idf, rare))
     return (close.select("path", F.col("notice.license").alias("license"), cosine.alias("similarity"))

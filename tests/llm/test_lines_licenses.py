@@ -39,7 +39,7 @@ def test_files_take_their_notice_or_that_of_the_nearest_folder(spark):
 
 def test_every_similar_line_holds_a_telling_term():
     weights = {"the": 1.1, "under": 1.4, "license": 3.0, "mit": 4.5, "released": 4.0}
-    telling = _telling_terms([list(weights)], weights, 0.8)
+    telling = set(_telling_terms(list(weights), weights, 0.8))
     assert telling < set(weights)
     length = sum(w * w for w in weights.values())
     for size in range(len(weights) + 1):
