@@ -66,7 +66,7 @@ def find_notices(files: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         "license", _terms(ascii_lower(F.col("notice"))).alias("terms")).collect()
     vocabulary = sorted({t for n in notices for t in n["terms"]})
     known = F.array(*map(F.lit, vocabulary))
-    lines = files.select("path", F.explode(F.split(ascii_lower(whole_text()), "\n")).alias("line"))
+    lines = files.select("path", F.explode(F.transform(F.split(whole_text(), "\n"), ascii_lower)).alias("line"))
     # One count per word of the notices, over all lines of all files.
     counts = (lines.groupBy(F.array_intersect(known, _terms(F.col("line"))).alias("terms")).count()
               .select(F.explode(F.array_append("terms", F.lit(""))).alias("term"), "count")
