@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from larder.llm import line_templates
 from larder.llm.licenses import scan_licenses
 from larder.llm.line_templates import drop_template_lines
 
@@ -20,6 +21,17 @@ def test_recurring_templates_go_and_other_lines_stay(spark, odd_docs, no_docs, r
     assert [drop_template_lines(d).count() for d in (odd_docs, no_docs, repeated_docs)] == [odd_docs.count(), 0, 5]
 
 
+def test_a_leaf_holds_several_templates(spark, monkeypatch):
+    names = ["Ann", "Bo", "Cy", "Di", "Ed", "Flo", "Gus", "Hal"]
+    texts = ["Posted by the editors on behalf of our readers"] * 9
+    texts += [f"Posted by guest author {n} for the travel desk" for n in names]
+    texts += [f"Posted by {n} from a small town up north" for n in names] + ["Posted by nobody who ever wrote two such lines"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for lines_per_turn in (1, 128):
+        monkeypatch.setattr(line_templates, "LINES_PER_TURN", lines_per_turn)
+        assert [r.text for r in drop_template_lines(docs).collect() if r.text] == texts[-1:]
+
+
 def test_files_take_their_notice_or_that_of_the_nearest_folder(spark):
     mit, apache = "Released under the MIT License.", "# Licensed under the Apache License, Version 2.0 (see below)"
     rows = [("LICENSE", mit), ("a/b/COPYING.txt", "intro\n" + apache), ("a/b/c/x.py", "code"), ("a/y.py", None),
