@@ -25,7 +25,8 @@ DAYS = datetime.date(2100, 1, 1).toordinal() - FIRST_DAY
 
 PATTERNS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)",
-    "secret": r"(?<=password=)[^\s\"'&]+|(?<=token = \")[^\"]+|\b(?:[0-9a-f]{32,64}|AKIA[0-9A-Z]{16}|sk-[A-Za-z0-9]{20,})\b",
+    "secret": r"(?<=(?ai:password=))[^\s\"'&]+|(?<=(?ai:token = \"))[^\"]+"
+              r"|\b(?ai:[0-9a-f]{32,64}|AKIA[0-9A-Z]{16}|sk-[A-Za-z0-9]{20,})\b",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.])",
     "date": r"(?<![\d/-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\d/-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ -]?)?\(\d{3}\) ?\d{3}[ -]\d{4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ -]?\d{2,4}){2,5}(?!\d)"
@@ -35,6 +36,9 @@ PATTERNS = {
 }
 FINDER = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
+# Forms of secrets, with the alphabets of each: hex digits in lower, upper or mixed case, and all others.
+SECRETS = [(re.compile("[0-9a-f]+"), ("0123456789abcdef",)), (re.compile("[0-9A-F]+"), ("0123456789ABCDEF",)),
+           (re.compile("[0-9a-fA-F]+"), (string.digits, "abcdef", "ABCDEF")), (re.compile("(?s:.*)"), ALPHABETS)]
 
 
 class Pseudonymizer:
@@ -101,6 +105,14 @@ class Pseudonymizer:
         body = self._characters(text[:end], "card", back)
         return body + str(_check_digit([int(c) for c in body if c.isdigit()]))
 
+    def _secret(self, text: str, back: bool) -> str:
+        """Permute a secret within its form, by which it is recognised on the way back."""
+        form = next(i for i, (pattern, _) in enumerate(SECRETS) if pattern.fullmatch(text))
+        while True:
+            text = self._characters(text, "secret", back, SECRETS[form][1])
+            if not any(pattern.fullmatch(text) for pattern, _ in SECRETS[:form]):
+                return text
+
     def replace(self, kind: str, text: str, back: bool = False) -> str | None:
         """The pseudonym of one value, or None where it is not valid for its kind."""
         if kind == "date":
@@ -112,8 +124,8 @@ class Pseudonymizer:
             if max(parts) > 255 or any(str(p) != s for p, s in zip(parts, text.split("."))):
                 return None
             return ".".join(map(str, self._permute(int.from_bytes(parts, "big"), 1 << 32, kind, back).to_bytes(4, "big")))
-        if kind == "secret" and re.fullmatch("[0-9a-f]+", text):
-            return self._characters(text, kind, back, ("0123456789abcdef",))
+        if kind == "secret":
+            return self._secret(text, back)
         if kind == "phone" and text.startswith("+"):
             code = re.match(r"\+\d{1,3}(?=[ (-])|\+\d", text).group()
             return code + self._characters(text[len(code):], kind, back)

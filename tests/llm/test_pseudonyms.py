@@ -25,6 +25,18 @@ def test_values_are_replaced_within_their_format_and_come_back():
     assert Pseudonymizer(b"other").rewrite(TEXT)[0] != new
 
 
+def test_secrets_in_capitals_are_replaced_and_come_back():
+    names = Pseudonymizer(b"key")
+    digits = "24BE64439E3E49CF46B2D7C90F3602A3D0B907FF"  # made up for this test, as are the others
+    text = f'TOKEN = "{digits}" PASSWORD=S3CRET, {digits} {digits[:20].lower()}{digits[20:]}'
+    new, kinds = names.rewrite(text)
+    assert kinds == ["secret"] * 4 and "S3CRET" not in new and digits[20:] not in new
+    assert re.fullmatch(r'TOKEN = "([0-9A-F]{40})" PASSWORD=[A-Z]\d[A-Z]{4}, \1 [0-9a-f]{20}[0-9A-F]{20}', new)
+    assert names.rewrite(new, back=True)[0] == text
+    for secret in [f"{a}{b}" for a in "AFGafz09" for b in "AFGafz09"]:
+        assert names.replace("secret", names.replace("secret", secret), back=True) == secret
+
+
 def test_many_values_come_back_and_none_collide():
     names = Pseudonymizer(b"key")
     for kind, values in {"card": [f"{n:016d}" for n in range(2000)],
