@@ -1,12 +1,16 @@
 """Licences of files: notices by TF-IDF cosine, the rest from the nearest folder above.
 
-Every line of a file is compared with the notices below as a sparse TF-IDF vector.
+Lines, passages and whole files are compared as sparse TF-IDF vectors with the short
+notices below and with the headers and licence texts of the folder ``notices``.
 A file without a notice of its own takes the licence of the nearest folder above it
 that holds a licence file.
 """
 
 from __future__ import annotations
 
+from math import log
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +32,26 @@ NOTICES = [
 ]
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying)[^/]*$"
 SIMILARITY = 0.8
+WHOLE_FILE_WORDS = 400  # notices of more words are the texts of licence files, compared with whole files
+
+
+def _words(text: Column) -> Column:
+    """Words and version numbers in order, ASCII letters lower-cased."""
+    return F.array_remove(F.split(ascii_lower(text), r"[^\p{L}\p{N}.]+|\.(?!\d)"), "")
+
 
+def _literal(words: list[str]) -> Column:
+    return F.split(F.lit(" ".join(words)), " ")
 
-def _terms(text: Column) -> Column:
-    """Distinct words and version numbers, ASCII letters lower-cased."""
-    return F.array_distinct(F.array_remove(F.split(ascii_lower(text), r"[^\p{L}\p{N}.]+|\.(?!\d)"), ""))
+
+def _least_shared(squares: list[float], similarity: float) -> int:
+    """How many words of a notice a passage must share at least to be similar enough."""
+    wanted, n = similarity ** 2 * sum(squares) * (1 - 1e-9), 0
+    for square in sorted(squares, reverse=True):
+        if wanted <= 0:
+            break
+        wanted, n = wanted - square, n + 1
+    return max(n, 1)
 
 
 def _squared(terms: Column, weights: Column, rare: Column) -> Column:
@@ -43,29 +62,47 @@ def _squared(terms: Column, weights: Column, rare: Column) -> Column:
 def find_notices(files: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``path, license, similarity``: the best notice of each file that has one."""
     spark = files.sparkSession
-    notices = spark.createDataFrame(NOTICES, "license string, notice string").select(
-        "license", _terms(F.col("notice")).alias("terms")).collect()
-    vocabulary = sorted({t for n in notices for t in n["terms"]})
-    known = F.array(*map(F.lit, vocabulary))
-    lines = (files.select("path", F.explode(F.split(whole_text(), "\n")).alias("line"))
-             .select("path", _terms(F.col("line")).alias("terms")))
-    # One count per word of the notices, over all lines of all files.
-    counts = lines.select(F.explode(F.array_union(F.array_intersect("terms", known), F.array(F.lit("")))).alias("term")
-                          ).groupBy("term").count()
+    blocks = [(p.stem.split("_")[0], p.read_text()) for p in sorted((Path(__file__).parent / "notices").glob("*.txt"))]
+    notices = spark.createDataFrame(NOTICES + blocks, "license string, notice string").select(
+        "license", _words(F.col("notice")).alias("words")).collect()
+    vocabulary = sorted({t for n in notices for t in n["words"]})
+    # One count per word of the notices, over all lines of all files; "" counts the lines.
+    known = F.broadcast(spark.createDataFrame([(t,) for t in ["", *vocabulary]], "term string"))
+    line_terms = F.array_distinct(F.concat(F.array(F.lit("")), _words(F.col("line"))))
+    counts = (files.select(F.explode(F.split(whole_text(), "\n")).alias("line"))
+              .select(F.explode_outer(line_terms).alias("term")).join(known, "term").groupBy("term").count())
     n_lines = {r["term"]: r["count"] for r in counts.collect()}
     total = n_lines.get("", 0)
-    idf = F.create_map(*[x for t in vocabulary
-                         for x in (F.lit(t), F.log(F.lit((total + 1) / (n_lines.get(t, 0) + 1))) + 1)])
-    rare = F.log(F.lit(total + 1.0)) + 1
-    each = F.array(*[F.struct(F.lit(n["license"]).alias("license"), F.array(*map(F.lit, n["terms"])).alias("terms"))
-                     for n in notices])
-    close = lines.where(F.size(F.array_intersect("terms", known)) > 1).withColumn("notice", F.explode(each))
+    weights = {t: log((total + 1) / (n_lines.get(t, 0) + 1)) + 1 for t in vocabulary}
+    idf = F.map_from_arrays(_literal(vocabulary), _literal([repr(weights[t]) for t in vocabulary]).cast("array<double>"))
+    rare = F.lit(log(total + 1.0) + 1)
+    each = F.array(*[F.struct(
+        F.lit(n["license"]).alias("license"), _literal(terms).alias("terms"), F.lit(terms[0]).alias("first"),
+        F.lit(len(n["words"])).alias("n_words"), F.lit(sum(weights[t] ** 2 for t in terms)).alias("squared"),
+        F.lit(_least_shared([weights[t] ** 2 for t in terms], similarity)).alias("least"))
+        for n in notices for terms in [list(dict.fromkeys(n["words"]))]])
+
+    def shares(terms: Column, notice: Column) -> Column:
+        return F.size(F.array_intersect(notice["terms"], terms)) >= notice["least"]
+
+    # A file that shares too few words with a notice has no passage that is similar to it.
+    present = F.array_intersect(_words(whole_text()), _literal(vocabulary))
+    fitting = F.transform(F.array(present), lambda terms: F.filter(each, lambda n: shares(terms, n)))[0]
+    close = (files.select("path", "text", F.explode_outer(fitting).alias("notice")).where("notice IS NOT NULL")
+             .select("path", "text", "notice", _words(whole_text()).alias("words")))
+    # Passages as long as the notice begin at its first word, and at every sixteenth part of its length.
+    n_words, step = F.col("notice.n_words"), F.greatest(F.lit(1), F.floor(F.col("notice.n_words") / 16)).cast("int")
+    starts = F.array_union(F.sequence(F.lit(1), F.size("words"), step), F.filter(F.transform(
+        "words", lambda word, i: F.when(word == F.col("notice.first"), i + 1)), lambda i: i.isNotNull()))
+    passages = F.when(n_words > WHOLE_FILE_WORDS, F.array("words")).otherwise(F.concat(
+        F.transform(F.split(whole_text(), "\n"), _words), F.transform(starts, lambda i: F.slice("words", i, n_words))))
+    similar = F.filter(F.transform(passages, F.array_distinct), lambda terms: shares(terms, F.col("notice")))
+    close = close.select("path", "notice", F.explode_outer(similar).alias("terms")).where("terms IS NOT NULL")
     shared = _squared(F.array_intersect("terms", "notice.terms"), idf, rare)
-    cosine = shared / F.sqrt(_squared(F.col("terms"), idf, rare) * _squared(F.col("notice.terms"), idf, rare))
+    cosine = shared / F.sqrt(_squared(F.col("terms"), idf, rare) * F.col("notice.squared"))
     return (close.select("path", F.col("notice.license").alias("license"), cosine.alias("similarity"))
-            .where(F.col("similarity") >= similarity).groupBy("path")
-            .agg(F.max(F.struct("similarity", "license")).alias("best"))
-            .select("path", "best.license", "best.similarity"))
+            .groupBy("path").agg(F.max(F.struct("similarity", "license")).alias("best"))
+            .where(F.col("best.similarity") >= similarity).select("path", "best.license", "best.similarity"))
 
 
 def scan_licenses(files: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

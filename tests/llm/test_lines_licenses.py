@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from larder.llm import line_templates
+import textwrap
+from pathlib import Path
+
+from larder.llm import licenses, line_templates
 from larder.llm.licenses import scan_licenses
 from larder.llm.line_templates import drop_template_lines
 
@@ -45,3 +48,17 @@ def test_files_take_their_notice_or_that_of_the_nearest_folder(spark):
     assert scan_licenses(files.limit(0)).count() == 0
     bare = files.where("path != 'LICENSE' AND path LIKE 'a/y%'")
     assert {r.license for r in scan_licenses(bare).collect()} == {None}
+
+
+def test_licence_texts_wrapped_headers_and_notices_within_lines_are_found(spark):
+    folder = Path(licenses.__file__).parent / "notices"
+    rows, wanted = [("inside.txt", "This small tool was released under the MIT License by its two authors last year")], {"inside.txt": "MIT"}
+    for file in folder.glob("*.txt"):
+        name, text = file.stem.split("_")[0], file.read_text()
+        wrapped = "\n".join(f"# {line}" for line in textwrap.wrap(" ".join(text.split()), 50))
+        rows += [(f"{file.stem}/LICENSE", f"Copyright 2020 Some Body\n\n{text}"), (f"{file.stem}/deep/code.py", "x = 1"),
+                 (f"{file.stem}/own.py", f"#!/bin/python\n{wrapped}\n" + ("import os\n" if "header" in file.stem else ""))]
+        wanted |= {r[0]: name for r in rows[-3:]}
+    rows += [(f"plain{i}", f"line {i} of the plain text\nwith some words of its own") for i in range(50)]
+    found = {r.path: r.license for r in scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert {path: name for path, name in found.items() if name} == wanted
