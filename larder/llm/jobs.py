@@ -1,7 +1,7 @@
 """One job per corpus operator: ``job(spark, tables_dir) -> DataFrame``.
 
-Jobs read ``documents`` (and ``labels`` or ``benchmark`` where needed) from
-``tables_dir`` and cover every row and whole text.
+Jobs read ``documents`` (with ``labels`` or ``benchmark`` where needed) or
+``embeddings`` from ``tables_dir`` and cover every row and whole text.
 """
 
 from __future__ import annotations
@@ -11,14 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.llm.centroids import cluster_vectors
 from larder.llm.contamination import contaminated, find_contamination
 from larder.llm.exact_dedup import find_copies
+from larder.llm.filter_audit import audit_filters
 from larder.llm.jaccard_join import link_near_copies
 from larder.llm.line_templates import drop_template_lines
 from larder.llm.pieces import encode_pieces
 from larder.llm.pseudonyms import pseudonymize
 from larder.llm.quality import fit_quality, score_quality
 from larder.llm.repeated_text import remove_repeated_text
+from larder.llm.repeated_words import remove_repeated_words
 from larder.llm.token_counts import count_tokens
 from larder.sources.tables import read_table
 
@@ -95,3 +98,19 @@ def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left without repeated passages: ``doc_id, n_bytes, n_removed, n_spans, kept_sha256``."""
     return remove_repeated_text(read_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left without repeated runs of 50 words: ``doc_id, n_words, n_removed, kept_sha256``."""
+    return remove_repeated_words(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of the embeddings: ``vec_id, cluster, distance, cluster_inertia, inertia, centroid_sha256``."""
+    return cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order in which they could run."""
+    return audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))

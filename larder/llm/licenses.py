@@ -32,7 +32,6 @@ NOTICES = [
 ]
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying)[^/]*$"
 SIMILARITY = 0.8
-WHOLE_FILE_WORDS = 400  # notices of more words are the texts of licence files, compared with whole files
 
 
 def _words(text: Column) -> Column:
@@ -44,23 +43,28 @@ def _literal(words: list[str]) -> Column:
     return F.split(F.lit(" ".join(words)), " ")
 
 
-def _least_shared(squares: list[float], similarity: float) -> int:
-    """How many words of a notice a passage must share at least to be similar enough."""
-    wanted, n = similarity ** 2 * sum(squares) * (1 - 1e-9), 0
-    for square in sorted(squares, reverse=True):
-        if wanted <= 0:
-            break
-        wanted, n = wanted - square, n + 1
-    return max(n, 1)
+def _squares(terms: Column) -> Column:
+    """Squared length of the vector of ``terms``, each of which ends in its squared weight."""
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + F.substring_index(term, " ", -1).cast("double"))
 
 
-def _squared(terms: Column, weights: Column, rare: Column) -> Column:
-    """Squared length of the vector of ``terms``; words of no notice weigh as much as the rarest."""
-    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + F.pow(F.coalesce(weights[term], rare), F.lit(2.0)))
+def _rarest(squares: dict[str, float], spare: float) -> list[str]:
+    """The heaviest terms, so many that the rest weighs too little to be similar by itself."""
+    terms = sorted(squares, key=squares.get, reverse=True)
+    n = 0
+    while n < len(terms) and spare >= 0:
+        spare, n = spare - squares[terms[n]], n + 1
+    return terms[:n]
 
 
 def find_notices(files: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``path, license, similarity``: the best notice of each file that has one."""
+    """``path, license, similarity``: the best notice of each file that has one.
+
+    Compared are every line, the whole file, and passages as long as the notice. Those
+    begin at each word that the notice has too, or, for notices of more than 127 words,
+    at every 64th part of their length. NULL text counts as empty. Files without a path
+    are grouped as one; rows that repeat a path give the best notice of all of them.
+    """
     spark = files.sparkSession
     blocks = [(p.stem.split("_")[0], p.read_text()) for p in sorted((Path(__file__).parent / "notices").glob("*.txt"))]
     notices = spark.createDataFrame(NOTICES + blocks, "license string, notice string").select(
@@ -73,36 +77,45 @@ def find_notices(files: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
               .select(F.explode_outer(line_terms).alias("term")).join(known, "term").groupBy("term").count())
     n_lines = {r["term"]: r["count"] for r in counts.collect()}
     total = n_lines.get("", 0)
-    weights = {t: log((total + 1) / (n_lines.get(t, 0) + 1)) + 1 for t in vocabulary}
-    idf = F.map_from_arrays(_literal(vocabulary), _literal([repr(weights[t]) for t in vocabulary]).cast("array<double>"))
-    rare = F.lit(log(total + 1.0) + 1)
-    each = F.array(*[F.struct(
-        F.lit(n["license"]).alias("license"), _literal(terms).alias("terms"), F.lit(terms[0]).alias("first"),
-        F.lit(len(n["words"])).alias("n_words"), F.lit(sum(weights[t] ** 2 for t in terms)).alias("squared"),
-        F.lit(_least_shared([weights[t] ** 2 for t in terms], similarity)).alias("least"))
-        for n in notices for terms in [list(dict.fromkeys(n["words"]))]])
-
-    def shares(terms: Column, notice: Column) -> Column:
-        return F.size(F.array_intersect(notice["terms"], terms)) >= notice["least"]
-
-    # A file that shares too few words with a notice has no passage that is similar to it.
+    squares = {t: (log((total + 1) / (n_lines.get(t, 0) + 1)) + 1) ** 2 for t in vocabulary}
+    # Words of no notice weigh as much as the rarest.
+    rare = repr((log(total + 1.0) + 1) ** 2)
+    weighted = F.map_from_arrays(_literal(vocabulary), F.split(F.lit("\n".join(f"{t} {squares[t]!r}" for t in vocabulary)), "\n"))
+
+    templates = []
+    for n in notices:
+        own = {t: squares[t] for t in n["words"]}
+        whole = sum(own.values())
+        # The cosine is at most the root of the shared part of the notice's squared length.
+        least = similarity ** 2 * whole * (1 - 1e-9)
+        templates.append(F.struct(
+            F.lit(n["license"]).alias("license"), _literal(_rarest(own, whole - least)).alias("rarest"),
+            F.split(F.lit("\n".join(f"{t} {own[t]!r}" for t in own)), "\n").alias("terms"),
+            F.lit(len(n["words"])).alias("n_words"), F.lit(whole).alias("squared"), F.lit(least).alias("least")))
     present = F.array_intersect(_words(whole_text()), _literal(vocabulary))
-    fitting = F.transform(F.array(present), lambda terms: F.filter(each, lambda n: shares(terms, n)))[0]
-    close = (files.select("path", "text", F.explode_outer(fitting).alias("notice")).where("notice IS NOT NULL")
-             .select("path", "text", "notice", _words(whole_text()).alias("words")))
-    # Passages as long as the notice begin at its first word, and at every sixteenth part of its length.
-    n_words, step = F.col("notice.n_words"), F.greatest(F.lit(1), F.floor(F.col("notice.n_words") / 16)).cast("int")
-    starts = F.array_union(F.sequence(F.lit(1), F.size("words"), step), F.filter(F.transform(
-        "words", lambda word, i: F.when(word == F.col("notice.first"), i + 1)), lambda i: i.isNotNull()))
-    passages = F.when(n_words > WHOLE_FILE_WORDS, F.array("words")).otherwise(F.concat(
-        F.transform(F.split(whole_text(), "\n"), _words), F.transform(starts, lambda i: F.slice("words", i, n_words))))
-    similar = F.filter(F.transform(passages, F.array_distinct), lambda terms: shares(terms, F.col("notice")))
-    close = close.select("path", "notice", F.explode_outer(similar).alias("terms")).where("terms IS NOT NULL")
-    shared = _squared(F.array_intersect("terms", "notice.terms"), idf, rare)
-    cosine = shared / F.sqrt(_squared(F.col("terms"), idf, rare) * F.col("notice.squared"))
-    return (close.select("path", F.col("notice.license").alias("license"), cosine.alias("similarity"))
+    fitting = F.transform(F.array(present), lambda terms: F.filter(
+        F.array(*templates), lambda n: F.arrays_overlap(n["rarest"], terms)))[0]
+
+    def shares(terms: Column) -> Column:
+        return _squares(F.array_intersect(F.col("notice.terms"), terms)) >= F.col("notice.least")
+
+    weigh = F.transform(F.split(whole_text(), "\n"), lambda line: F.transform(
+        _words(line), lambda w: F.coalesce(weighted[w], F.concat(w, F.lit(f" {rare}")))))
+    close = (files.select("path", "text", fitting.alias("notices")).where(F.size("notices") > 0)
+             .select("path", "notices", weigh.alias("lines")).withColumn("words", F.flatten("lines"))
+             .select("path", "lines", "words", F.explode("notices").alias("notice")).where(shares(F.col("words"))))
+    n_words = F.col("notice.n_words")
+    step = F.greatest(F.lit(1), F.floor(n_words / 64)).cast("int")
+    starts = F.filter(F.sequence(F.lit(1), F.size("words"), step), lambda i: (step > 1) | F.array_contains(
+        F.col("notice.terms"), F.element_at("words", i)))
+    passages = F.concat(F.col("lines"), F.array("words"), F.transform(starts, lambda i: F.slice("words", i, n_words)))
+    similar = F.filter(F.transform(passages, F.array_distinct), shares)
+    cosines = F.transform(similar, lambda terms: _squares(F.array_intersect(F.col("notice.terms"), terms))
+                          / F.sqrt(_squares(terms) * F.col("notice.squared")))
+    return (close.select("path", F.col("notice.license").alias("license"), F.array_max(cosines).alias("similarity"))
+            .where(F.col("similarity") >= similarity)
             .groupBy("path").agg(F.max(F.struct("similarity", "license")).alias("best"))
-            .where(F.col("best.similarity") >= similarity).select("path", "best.license", "best.similarity"))
+            .select("path", "best.license", "best.similarity"))
 
 
 def scan_licenses(files: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

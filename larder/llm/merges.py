@@ -9,10 +9,27 @@ other when merging their joined text gives back just those two.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
+from contextlib import contextmanager
+from threading import Timer
 
 # Answers kept per grammar before it starts afresh.
 REMEMBERED = 1_000_000
+# A worker process that runs no task for so long gives back what it remembers.
+IDLE_SECONDS = 5.0
+
+_releases: dict[Callable, Timer] = {}
+
+
+@contextmanager
+def kept_between_tasks(make: Callable, argument) -> Iterator:
+    """``make(argument)``, where ``make`` caches its answer: kept for the next task, dropped if none comes soon."""
+    if make in _releases:
+        _releases.pop(make).cancel()
+    yield make(argument)
+    _releases[make] = timer = Timer(IDLE_SECONDS, make.cache_clear)
+    timer.daemon = True
+    timer.start()
 
 
 class PieceGrammar:

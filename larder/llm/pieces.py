@@ -22,7 +22,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.merges import PieceGrammar
+from larder.llm.merges import PieceGrammar, kept_between_tasks
 from larder.llm.texts import whole_text
 
 SPACE = "▁"
@@ -121,7 +121,7 @@ class PieceEncoder:
 
 @lru_cache(maxsize=1)
 def _encoder(model: bytes) -> PieceEncoder:
-    """Kept between the tasks of a worker process, with the words it remembers."""
+    """Cached with the words it remembers."""
     return PieceEncoder(model)
 
 
@@ -137,16 +137,16 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
         docs.schema["doc_id"].dataType.simpleString())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(model)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                texts = part.column(1).to_pylist()
-                ids = [encoder.encode(t) for t in texts]
-                yield pa.RecordBatch.from_arrays([
-                    part.column(0), pa.array(map(len, texts), pa.int64()), pa.array(map(len, ids), pa.int64()),
-                    pa.array(ids, pa.list_(pa.int32())),
-                    pa.array([encoder.decode(i) == t for i, t in zip(ids, texts)], pa.bool_())],
-                    names=["doc_id", "n_chars", "n_pieces", "ids", "restored"])
+        with kept_between_tasks(_encoder, model) as encoder:
+            for batch in batches:
+                for start in range(0, batch.num_rows, 256):
+                    part = batch.slice(start, 256)
+                    texts = part.column(1).to_pylist()
+                    ids = [encoder.encode(t) for t in texts]
+                    yield pa.RecordBatch.from_arrays([
+                        part.column(0), pa.array(map(len, texts), pa.int64()), pa.array(map(len, ids), pa.int64()),
+                        pa.array(ids, pa.list_(pa.int32())),
+                        pa.array([encoder.decode(i) == t for i, t in zip(ids, texts)], pa.bool_())],
+                        names=["doc_id", "n_chars", "n_pieces", "ids", "restored"])
 
     return docs.select("doc_id", whole_text().alias("text")).mapInArrow(encode, schema)

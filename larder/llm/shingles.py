@@ -59,20 +59,41 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
     return np.unique(total)
 
 
+def words_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, unchanged, and where each text's words begin and end."""
+    offsets = np.cumsum([0, *map(len, texts)])
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    inside = ~_IS_SPACE[data]
+    before, after = np.concatenate([[False], inside[:-1]])[:len(data)], np.concatenate([inside[1:], [False]])[:len(data)]
+    before[offsets[offsets < len(data)]] = False
+    after[offsets[offsets > 0] - 1] = False
+    starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+    return stretch_hashes(prefix_sums(data), starts, ends), np.searchsorted(starts, offsets)
+
+
+def pair_names(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return _mixed(_mixed(left + np.uint64(_BASE)) + right)
+
+
 def piece_hashes(text: bytes) -> np.ndarray:
     """A 64-bit hash of the 16 bytes from each position on."""
     words = np.ndarray(len(text) - 7, "<u8", text, strides=(1,)).astype(np.uint64)
     return _mixed(_mixed(words[:-8] + np.uint64(_BASE)) + words[8:])
 
 
-def prefix_sums(data: np.ndarray) -> np.ndarray:
-    """Sums from which ``stretch_hashes`` takes the hash of any stretch of ``data``."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * _power_tables(len(data) + 1)[0][:len(data)], out=sums[1:])
+def running_sums(codes: np.ndarray) -> np.ndarray:
+    """Sums from which ``stretch_hashes`` takes the hash of any stretch of ``codes``."""
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * _power_tables(len(codes) + 1)[0][:len(codes)], out=sums[1:])
     return sums
 
 
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    """The same for bytes."""
+    return running_sums(_BYTE_CODES[data])
+
+
 def stretch_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes in each ``[start, end)``, wherever they stand."""
+    """A 64-bit hash of what is in each ``[start, end)``, wherever it stands."""
     down = _power_tables(len(sums))[1]
     return _mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))

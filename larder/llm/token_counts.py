@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.llm.merges import PieceGrammar
+from larder.llm.merges import PieceGrammar, kept_between_tasks
 from larder.llm.texts import whole_text
 
 # Splits a text into the words that pieces never cross.
@@ -132,7 +132,7 @@ class CountTransducer:
 
 @lru_cache(maxsize=1)
 def _transducer(tokenizer_json: str) -> CountTransducer:
-    """Kept between the tasks of a worker process, with its states and the words it remembers."""
+    """Cached with its states and the words it remembers."""
     return CountTransducer(tokenizer_json)
 
 
@@ -150,20 +150,20 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, chunk_chars: int = CHUNK_
         "doc_id", "row_id", "chunk", F.substring("text", F.col("chunk") * chunk_chars + 1, F.lit(chunk_chars)).alias("text"))
 
     def map_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = _transducer(tokenizer_json)
-        for batch in batches:
-            texts = [t.as_py() for t in batch.column(3)]
-            heads, counts, tails = zip(*map(transducer.state_map, texts)) if texts else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array([len(t.encode()) for t in texts], pa.int64()),
-                 pa.array(heads, pa.string()), pa.array(counts, pa.int64()), pa.array(tails, pa.string())],
-                names=["doc_id", "row_id", "chunk", "n_bytes", "head", "inner", "tail"])
+        with kept_between_tasks(_transducer, tokenizer_json) as transducer:
+            for batch in batches:
+                texts = [t.as_py() for t in batch.column(3)]
+                heads, counts, tails = zip(*map(transducer.state_map, texts)) if texts else ((), (), ())
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns[:3], pa.array([len(t.encode()) for t in texts], pa.int64()),
+                     pa.array(heads, pa.string()), pa.array(counts, pa.int64()), pa.array(tails, pa.string())],
+                    names=["doc_id", "row_id", "chunk", "n_bytes", "head", "inner", "tail"])
 
     @F.pandas_udf("long")
     def seam_tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        transducer = _transducer(tokenizer_json)
-        for batch in batches:
-            yield pd.Series([transducer.count(t) for t in batch], dtype="int64")
+        with kept_between_tasks(_transducer, tokenizer_json) as transducer:
+            for batch in batches:
+                yield pd.Series([transducer.count(t) for t in batch], dtype="int64")
 
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     maps = chunks.mapInArrow(map_chunks, f"doc_id {doc_type}, row_id long, chunk int, n_bytes long, "
