@@ -15,10 +15,10 @@ from typing import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.joins import sized_broadcast
 from larder.functions.labels import parse_label_text
 from larder.functions.text import blank_to_null as blank_col
 from larder.functions.text import capitalize_words, parse_amount, strip_ws
+from larder.sources.tables import shared_root
 
 NUTRIENTS = ["calories", "trans_fat", "satu_fat", "tot_fat", "sodium", "cholesterol",
              "tot_carhy", "diet_fiber", "protein", "sugars"]
@@ -203,17 +203,21 @@ def assign_row_ids(df: DataFrame, order: Sequence[str], id_col: str = "id",
         "_range", "_offset")
 
 
-def assign_hashed_ids(df: DataFrame, order: Sequence[str], id_col: str = "id",
-                      spread: int = 1 << 20, bucket_size: int = 1 << 10) -> DataFrame:
-    """Dense, deterministic ids for rows without a numeric order key.
+def assign_sorted_ids(df: DataFrame, order: Sequence[str | Column], id_col: str = "id") -> DataFrame:
+    """Dense ids from 0 in the sort order of ``order``, for keys of any type.
 
-    Rows are spread over ``spread`` hash values of ``order`` and numbered in
-    hash ranges by ``order``, as in :func:`assign_row_ids`; the ids are dense
-    and stable, though not in ``order``'s global sort order.
+    The sort cuts the rows into ranges of about equal size, one per task. The sorted rows
+    are checkpointed with their place in their range, and each range starts where the
+    ranges before it end. So only one row per range is ever gathered.
     """
-    hashed = df.withColumn("_h", F.pmod(F.xxhash64(*order), F.lit(spread)))
-    numbered = assign_row_ids(hashed, ["_h", *order], id_col, range_col="_h", bucket_size=bucket_size)
-    return numbered.drop("_h")
+    shared_root(df.sparkSession)
+    place = F.monotonically_increasing_id()
+    placed = df.sort(*order).withColumn("_range", F.shiftright(place, 33)).withColumn(
+        "_place", place.bitwiseAND(F.lit((1 << 33) - 1))).checkpoint(eager=True)
+    sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    starts = sizes.select("_range", F.coalesce(before, F.lit(0)).alias("_start"))
+    return placed.join(starts, "_range").withColumn(id_col, F.col("_start") + F.col("_place")).drop("_range", "_place", "_start")
 
 
 def union_store_feeds(store_rows: DataFrame) -> DataFrame:
@@ -254,7 +258,6 @@ def check_constraints(product: DataFrame, store: DataFrame) -> DataFrame:
             F.lit("primary_key").alias("rule"))
 
     names = store.where(F.col("name").isNotNull()).select(F.col("name").alias("_chain")).distinct()
-    names, _ = sized_broadcast(names)
     orphans = product.where(F.col("store").isNotNull()).join(
         names, F.col("store") == F.col("_chain"), "left_anti").select(
         F.lit("product").alias("table_name"), F.col("id").cast("long").alias("id"),

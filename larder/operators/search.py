@@ -3,9 +3,8 @@
 A search pairs every product with every branch of its chain and keeps the
 pairs that meet all given criteria (AND). Criteria are optional; a NULL or NaN
 in a tested column fails the test. Item-level filters run before the join so
-that Parquet sees the pushed-down bounds, and the join broadcasts the branch
-table behind a size check: there are only a few chains, so a shuffle join on
-the chain name would put a whole chain into one task.
+that Parquet sees the pushed-down bounds. Spark broadcasts the branch table as long
+as its size on disk is small; beyond that it splits the skewed chains of a shuffle join.
 """
 
 from __future__ import annotations
@@ -19,12 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from larder.functions.joins import sized_broadcast
-from larder.functions.labels import normalize_label, parse_label_text, tidy_label_array
-from larder.functions.partitions import spread
+from larder.functions.labels import parse_label_text, tidy_label_array
 from larder.functions.text import is_blank, parse_threshold, usable_number
-from larder.operators import request_match as RM
-from larder.sources.tables import shared_root
+from larder.operators import request_index as RI
 
 # Upper bounds the form offers, in result-column order; protein is the only lower bound.
 MAX_NUTRIENTS = ["calories", "trans_fat", "tot_fat", "sodium", "tot_carhy", "sugars"]
@@ -93,7 +89,8 @@ class Criteria:
         given = {k: v for k, v in args.items() if not _is_blank_value(v)}
         bmax = {k: _number(k, given[k]) for k in MAX_NUTRIENTS if k in given}
         bmin = {k: _number(k, given[k]) for k in MIN_NUTRIENTS if k in given}
-        chains = tuple(c for c in (given.get("store_name") or ()) if not _is_blank_value(c))
+        chains = given.get("store_name") or ()
+        chains = tuple(c for c in ([chains] if isinstance(chains, str) else chains) if not _is_blank_value(c))
         labels = []
         for lab in given.get("labels") or ():
             if _is_blank_value(lab):
@@ -256,7 +253,6 @@ def join_product_stores(items: DataFrame, branches: DataFrame) -> DataFrame:
         F.col("address").alias("store_address"),
         "zipcode",
     )
-    b, _ = sized_broadcast(b)
     return items.join(b, items["store"] == b["store_name"], "inner")
 
 
@@ -334,141 +330,26 @@ def count_results(result: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- request tables
 
-_WS_SPLIT = r"(?U)\s+"
 
+def match_requests(requests: DataFrame, index: RI.CatalogIndex) -> DataFrame:
+    """(request_id, product_id, store_id) for logged requests over an indexed catalog."""
+    return RI.answer_requests(RI.request_criteria(requests, MAX_NUTRIENTS, MIN_NUTRIENTS), index, NUTRIENT_ORDER)
 
-def _word_array(c: Column, strip_commas: bool) -> Column:
-    words = F.split(F.coalesce(c, F.lit("")), _WS_SPLIT)
-    if strip_commas:
-        words = F.transform(words, lambda w: F.regexp_replace(w, r"^,+|,+$", ""))
-    return F.filter(F.transform(words, F.lower), lambda w: w != F.lit(""))
 
-
-def prepare_requests(requests: DataFrame) -> DataFrame:
-    """Normalize logged requests into typed criteria columns, one row per request id.
-
-    Thresholds are given when non-blank and valid when a plain decimal after
-    trimming; ``invalid`` marks requests that must match nothing.
-    """
-    r = requests.dropDuplicates(["request_id"])
-    cols = [F.col("request_id")]
-    invalid = F.lit(False)
-    any_given = F.lit(False)
-    for f in NUTRIENT_ORDER:
-        given = ~is_blank(F.col(f))
-        num = parse_threshold(F.col(f))
-        invalid = invalid | (given & num.isNull())
-        any_given = any_given | given
-        cols.append(F.when(given, num).alias(f"r_{f}"))
-    chains = F.filter(F.coalesce(F.col("store_name"), F.array().cast("array<string>")),
-                      lambda x: ~is_blank(x))
-    labels = F.array_distinct(F.filter(
-        F.transform(F.coalesce(F.col("labels"), F.array().cast("array<string>")), normalize_label),
-        lambda x: x.isNotNull() & (x != F.lit("")),
-    ))
-    words = _word_array(F.col("product_name"), strip_commas=False)
-    contains = _word_array(F.col("contains"), strip_commas=True)
-    not_contain = _word_array(F.col("not_contain"), strip_commas=True)
-    zipc = F.when(~is_blank(F.col("zipcode")),
-                  F.expr("substring(zipcode, 1, length(zipcode) - 1)"))
-    cols += [
-        chains.alias("r_chains"),
-        labels.alias("r_labels"),
-        words.alias("r_words"),
-        contains.alias("r_contains"),
-        not_contain.alias("r_not_contain"),
-        zipc.alias("r_zip"),
-    ]
-    any_given = (
-        any_given | (F.size(chains) > 0) | (F.size(labels) > 0) | (F.size(words) > 0)
-        | (F.size(contains) > 0) | (F.size(not_contain) > 0) | zipc.isNotNull()
-    )
-    cols += [invalid.alias("invalid"), any_given.alias("has_criteria")]
-    return r.select(*cols)
-
-
-def _request_item_condition() -> Column:
-    """Per-pair test of a prepared request (r_*) against a prepared item (p_*)."""
-    cond = (F.size("r_chains") == 0) | F.array_contains(F.col("r_chains"), F.col("p_store"))
-    for f in NUTRIENT_ORDER:
-        r, p = F.col(f"r_{f}"), F.col(f"p_{f}")
-        test = (p >= r) if f in MIN_NUTRIENTS else (p <= r)
-        cond = cond & (r.isNull() | (usable_number(p) & test))
-    cond = cond & F.forall("r_labels", lambda lab: F.coalesce(
-        F.array_contains(F.col("p_labels"), lab), F.lit(False)))
-    cond = cond & F.forall("r_words", lambda w: F.col("p_lname").contains(w))
-    cond = cond & ((F.size("r_contains") == 0) | (
-        F.col("p_lingred").isNotNull()
-        & F.forall("r_contains", lambda w: F.col("p_lingred").contains(w))))
-    cond = cond & ((F.size("r_not_contain") == 0) | (
-        F.col("p_lingred").isNotNull()
-        & ~F.exists("r_not_contain", lambda w: F.col("p_lingred").contains(w))))
-    return cond
-
-
-def prepare_items(items: DataFrame) -> DataFrame:
-    """Catalog items in the shape the batch matcher probes (p_* columns)."""
-    return items.select(
-        F.col("id").alias("p_id"),
-        F.col("store").alias("p_store"),
-        F.lower("name").alias("p_lname"),
-        F.lower("ingred").alias("p_lingred"),
-        parse_label_text("labels").alias("p_labels"),
-        *[F.col(f).alias(f"p_{f}") for f in NUTRIENT_ORDER],
-    )
-
-
-def match_requests(prepared_requests: DataFrame, items: DataFrame, branches: DataFrame,
-                   max_broadcast_rows: int = 50_000, max_atoms: int = RM.MAX_ATOMS) -> DataFrame:
-    """(request_id, product_id, store_id) for prepared requests.
-
-    Requests are the broadcast side of a nested-loop join against the items,
-    so the items stay where they are and no key can skew a task. The pair test
-    is a subset check of criterion bitmasks (see ``request_match``); with more
-    distinct criterion values than ``max_atoms`` it falls back to evaluating
-    the criteria per pair. When there are more requests than one broadcast may
-    hold, they are cut into hash slices, each matched by its own bounded
-    broadcast. The prepared requests are checkpointed to the shared folder
-    first, so counting and matching do not recompute them.
-    """
-    shared_root(prepared_requests.sparkSession)
-    reqs = prepared_requests.where(F.col("has_criteria") & ~F.col("invalid")).drop(
-        "has_criteria", "invalid").checkpoint(eager=True)
-    p = prepare_items(items)
-    atom_rows = RM.request_atom_rows(reqs, NUTRIENT_ORDER, MIN_NUTRIENTS)
-    atoms = RM.collect_atoms(atom_rows, max_atoms)
-    if atoms is None:
-        probe, build, cond = p, reqs, _request_item_condition()
-    else:
-        masks = RM.request_masks(reqs.sparkSession, atom_rows, atoms)
-        qcols = [c for c in masks.columns if c != "request_id"]
-        build = reqs.select("request_id", "r_zip").join(masks, "request_id", "left").fillna(
-            0, subset=qcols)
-        probe, cond = RM.item_masks(p, atoms), RM.subset_condition(len(atoms))
-
-    probe = spread(probe)
-    n = reqs.count()
-    slices = max(1, -(-n // max_broadcast_rows))
-    parts = []
-    for i in range(slices):
-        part = build if slices == 1 else build.where(
-            F.pmod(F.xxhash64("request_id"), F.lit(slices)) == F.lit(i))
-        parts.append(probe.join(F.broadcast(part), cond, "inner").select(
-            "request_id", "p_id", "p_store", "r_zip"))
-    matched = parts[0]
-    for extra in parts[1:]:
-        matched = matched.unionByName(extra)
-    b = branches.select(
-        F.col("id").alias("store_id"), F.col("name").alias("b_name"), F.col("zipcode").alias("b_zip"))
-    b, _ = sized_broadcast(b)
-    zip_ok = F.col("r_zip").isNull() | F.coalesce(F.col("b_zip").startswith(F.col("r_zip")), F.lit(False))
-    pairs = matched.join(b, matched["p_store"] == b["b_name"], "inner").where(zip_ok)
-    return pairs.select("request_id", F.col("p_id").alias("product_id"), "store_id")
+def index_catalog(items: DataFrame, branches: DataFrame) -> RI.CatalogIndex:
+    """The catalog in the form that :func:`match_requests` searches, to be made once for many calls."""
+    return RI.index_catalog(items, branches, NUTRIENT_ORDER)
 
 
 def search_batch(items: DataFrame, branches: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer every logged request in one job."""
-    return match_requests(prepare_requests(requests), items, branches)
+    return match_requests(requests, index_catalog(items, branches))
+
+
+def relax_empty_requests(items: DataFrame, branches: DataFrame, requests: DataFrame) -> DataFrame:
+    """(request_id, criterion, pairs): which single criterion to drop where a request found nothing."""
+    criteria = RI.request_criteria(requests, MAX_NUTRIENTS, MIN_NUTRIENTS)
+    return RI.relaxations(criteria, index_catalog(items, branches), NUTRIENT_ORDER)
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:

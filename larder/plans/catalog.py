@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, LongType, StringType, StructField,
                                StructType)
 
-from larder.functions.labels import DAIRY_KEYWORDS, normalize_label, tidy_label_array
+from larder.functions.labels import DAIRY_KEYWORDS, normalize_label, parse_label_text, tidy_label_array
 from larder.functions.partitions import spread
-from larder.functions.text import collapse_ws, is_blank
+from larder.functions.text import blank_to_null, collapse_ws, is_blank, strip_ws
 from larder.operators import clean as C
 from larder.operators import labels as LB
 from larder.operators import links as L
@@ -30,6 +30,7 @@ from larder.operators import nutrients as N
 from larder.operators import pages as PG
 from larder.operators import products as P
 from larder.operators import stores as ST
+from larder.sources.csv_feed import read_feed_csv, read_shard_files, write_feed_csv
 from larder.sources.tables import shared_root
 
 log = logging.getLogger(__name__)
@@ -90,6 +91,64 @@ def read_catalog(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFram
     return product, store
 
 
+# Numbers as exports write them, with or without an exponent; 'nan' stands for a missing one.
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def _typed(column: str, kind: str) -> Column:
+    """A finite number from its text, else NULL."""
+    text = strip_ws(column)
+    number = F.when(text.rlike(_NUMBER), text.try_cast(kind))
+    return F.when(F.abs(number) < float("inf"), number)
+
+
+def unread_values(raw: DataFrame, table: str, numbers: list[str]) -> DataFrame:
+    """(table_name, id, column_name, value) for values that should be numbers and are not."""
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), _typed(
+        c, "long" if c == "id" else "double").alias("number")) for c in numbers])
+    return raw.select(F.lit(table).alias("table_name"), F.col("id"), F.inline(values)).where(
+        F.col("number").isNull() & ~is_blank("value") & (F.lower(strip_ws("value")) != "nan")).drop("number")
+
+
+def export_catalog(product: DataFrame, store: DataFrame, out_dir: str) -> CatalogPaths:
+    """Write both tables as headed CSV files, every value as text."""
+    paths = catalog_paths(out_dir)
+    write_feed_csv(product, paths.product)
+    write_feed_csv(store, paths.store)
+    return paths
+
+
+def load_catalog(spark: SparkSession, files: CatalogPaths, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Load exported CSV files into typed product and store tables; return both as written.
+
+    Names and other texts stay as they are, and ZIP codes keep their zeros. Empty
+    ingredients and serving sizes become NULL, and so do amounts that are no finite
+    number. Values that could not be read are listed in the ``unread`` table beside the others.
+    """
+    amounts = [*C.NUTRIENTS, "tot_serv"]
+    raw = read_feed_csv(spark, files.product, [f.name for f in PRODUCT_SCHEMA.fields])
+    branches = read_feed_csv(spark, files.store, [f.name for f in STORE_SCHEMA.fields])
+    typed = {"id": _typed("id", "long"), "labels": parse_label_text("labels")} | {c: _typed(c, "double") for c in amounts}
+    typed |= {c: blank_to_null(c) for c in ("ingred", "serv_size")}
+    paths = catalog_paths(out_dir)
+    raw.select(*[typed.get(c, F.col(c)).alias(c) for c in raw.columns]).write.parquet(paths.product)
+    branches.withColumn("id", _typed("id", "long")).write.parquet(paths.store)
+    unread = unread_values(raw, "product", ["id", *amounts]).unionByName(unread_values(branches, "store", ["id"]))
+    unread.write.parquet(os.path.join(out_dir, "unread"))
+    return spark.read.schema(PRODUCT_SCHEMA).parquet(paths.product), spark.read.schema(STORE_SCHEMA).parquet(paths.store)
+
+
+def merge_shard_files(spark: SparkSession, path: str, columns: list[str], out_path: str) -> DataFrame:
+    """One row per item id from the numbered department files, written as one CSV feed and read back.
+
+    Of repeated ids the row of the lowest shard stays, then the one written first.
+    """
+    shards = read_shard_files(spark, path, columns).withColumn("seq", F.col("seq").cast("long"))
+    write_feed_csv(C.merge_item_shards(shards), out_path)
+    feed = read_feed_csv(spark, out_path, ["shard", *columns])
+    return feed.withColumns({"shard": F.col("shard").cast("int"), "seq": F.col("seq").cast("long")})
+
+
 def catalog_from_feeds(spark: SparkSession, article_rows: DataFrame, card_feed: DataFrame,
                        panel_shards: DataFrame, store_rows: DataFrame, out_dir: str) -> DataFrame:
     """Clean the three product feeds and the store feeds into the written catalog.
@@ -240,6 +299,21 @@ def stores_from_pages(pages: DataFrame) -> DataFrame:
     return ST.stores_from_pages(latest)
 
 
+def number_stores(branches: DataFrame) -> DataFrame:
+    """Branches numbered by chain, then address, city, state and ZIP code, in text order."""
+    chain = F.array_position(F.array(*map(F.lit, (ARTICLE_CHAIN, CARD_CHAIN, PANEL_CHAIN))), F.col("name"))
+    numbered = C.assign_sorted_ids(branches, [chain, "address", "city", "state", "zipcode"])
+    return numbered.select(*[f.name for f in STORE_SCHEMA.fields])
+
+
+def build_catalog_stores(spark: SparkSession, pages: DataFrame, out_dir: str) -> DataFrame:
+    """The numbered store table of all chains' store pages, written and read back."""
+    path = catalog_paths(out_dir).store
+    shared_root(spark)
+    number_stores(stores_from_pages(pages).checkpoint(eager=True)).write.parquet(path)
+    return spark.read.schema(STORE_SCHEMA).parquet(path)
+
+
 def build_catalog(spark: SparkSession, pages: DataFrame, out_dir: str) -> DataFrame:
     """Stored pages to the written product and store tables; returns the product table."""
     article = build_article_catalog(pages).select(
@@ -257,6 +331,5 @@ def build_catalog(spark: SparkSession, pages: DataFrame, out_dir: str) -> DataFr
     rows = article.unionByName(card).unionByName(panel).checkpoint(eager=True)
     product = number_products(rows)
     branches = stores_from_pages(pages).checkpoint(eager=True)
-    stores = C.assign_hashed_ids(branches, ST.STORE_COLUMNS)
-    write_catalog(spark, product, stores.select(*[f.name for f in STORE_SCHEMA.fields]), out_dir)
+    write_catalog(spark, product, number_stores(branches), out_dir)
     return read_catalog(spark, out_dir)[0]

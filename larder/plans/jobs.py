@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import clean as C
+from larder.operators import ingredients as I
 from larder.operators import labels as LB
 from larder.operators import links as L
 from larder.operators import nutrients as N
@@ -20,8 +21,9 @@ from larder.operators import pages as PG
 from larder.operators import products as P
 from larder.operators import search as S
 from larder.operators import stores as ST
+from larder.operators.recrawl import plan_recrawl as plan_next_crawl
 from larder.plans import catalog
-from larder.sources.csv_feed import read_feed_csv, write_feed_csv
+from larder.sources.csv_feed import read_feed_csv, write_feed_csv, write_shard_files
 from larder.sources.tables import fresh_dir, read_table, table_path
 from larder.streaming import jobs as streams
 
@@ -136,6 +138,12 @@ def search_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
                           read_table(spark, tables_dir, "search_requests"))
 
 
+def relax_empty_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For logged requests that found nothing: which single criterion to drop, and what that gives."""
+    return S.relax_empty_requests(_items(spark, tables_dir), _branches(spark, tables_dir),
+                                  read_table(spark, tables_dir, "search_requests"))
+
+
 def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.validate_requests(read_table(spark, tables_dir, "search_requests"))
 
@@ -227,6 +235,24 @@ def catalog_from_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def load_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product table loaded from exported CSV files, beside the store table."""
+    out = fresh_dir(spark, "loaded_catalog")
+    files = catalog.export_catalog(_items(spark, tables_dir), _branches(spark, tables_dir), out + "/export")
+    return catalog.load_catalog(spark, files, out)[0]
+
+
+def merge_shard_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Department files as the crawl leaves them, merged into one feed by item id."""
+    out, shards = fresh_dir(spark, "shard_files"), read_table(spark, tables_dir, "panel_shards")
+    write_shard_files(shards, out + "/departments")
+    return catalog.merge_shard_files(spark, out + "/departments", [c for c in shards.columns if c != "shard"], out + "/merged")
+
+
+def ingredient_label_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return I.ingredient_label_profile(_items(spark, tables_dir))
+
+
 def catalog_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The constraint report of the catalog cleaned from the feeds, as written.
 
@@ -268,6 +294,14 @@ def quarantine_bad_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def plan_recrawl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plan_next_crawl(_pages(spark, tables_dir))
+
+
+def ingredient_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return I.ingredient_changes(_pages(spark, tables_dir))
+
+
 def extract_product_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.extract_product_links(_pages(spark, tables_dir))
 
@@ -430,6 +464,11 @@ def stores_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def build_catalog_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store table built from stored store pages, numbered by chain and address."""
+    return catalog.build_catalog_stores(spark, _pages(spark, tables_dir), fresh_dir(spark, "page_stores"))
+
+
 def build_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product table built from stored pages, written with the store table."""
     return catalog.build_catalog(spark, _pages(spark, tables_dir), fresh_dir(spark, "page_catalog"))

@@ -58,6 +58,29 @@ def write_feed_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     writer.csv(path)
 
 
+def write_shard_files(rows: DataFrame, path: str, shard: str = "shard") -> None:
+    """Write one headed CSV folder per shard, named by its number (``3.csv``), without the shard column."""
+    rows.select(*[F.col(c) if c == shard else F.col(c).cast("string") for c in rows.columns]).write.partitionBy(shard).options(
+        **{k: v for k, v in _WRITE_OPTIONS.items() if v is not None}).csv(path)
+    spark = rows.sparkSession
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in files.listStatus(folder):
+        name = status.getPath().getName()
+        if name.startswith(f"{shard}="):
+            files.rename(status.getPath(), folder.suffix(f"/{name.removeprefix(f'{shard}=')}.csv"))
+
+
+def read_shard_files(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """All rows of the numbered CSV files or folders below ``path``, each with its ``shard``.
+
+    The files carry no shard column: the number is taken from the name (``3.csv``).
+    """
+    reader = spark.read.schema(text_schema(columns)).options(recursiveFileLookup="true", **_READ_OPTIONS)
+    number = F.regexp_extract("_metadata.file_path", r".*/([0-9]+)\.csv(/[^/]*)?$", 1)
+    return reader.csv(path).select(number.cast("int").alias("shard"), *columns)
+
+
 def read_feed_csv(spark: SparkSession, paths: str | list[str], columns: list[str],
                   drop_index: bool = False) -> DataFrame:
     """Read one or many headed CSV files with a fixed all-text schema.
