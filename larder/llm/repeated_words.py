@@ -182,7 +182,7 @@ def remove_repeated_words(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     # Equal stretches agree around their marks too, so one shuffle serves both groupings.
     around, equal = Window.partitionBy("core"), Window.partitionBy("core", "high", "low")
-    stretches = texts.mapInArrow(cut, f"doc_id {doc_type}, core long, high long, low long, {SPAN_TYPE}, settled boolean")
+    stretches = texts.mapInArrow(cut, f"doc_id {doc_type}, core long, high long, low long, {SPAN_TYPE}, settled boolean").repartition("core")
     # Of equal stretches only the first document's can have windows left to compare.
     open_id = F.when(~F.col("whole"), F.col("doc_id"))
     found = (stretches.withColumn("whole", F.col("settled") | (F.col("doc_id") > F.min("doc_id").over(equal)))

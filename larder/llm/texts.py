@@ -7,6 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 WHITE_SPACE = "\t\n\x0b\x0c\r "
 
 
@@ -29,8 +30,17 @@ def without_white_space(text: Column) -> Column:
 
 
 def stored(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` below the shared folder and read it back, which ends its lineage."""
-    df.write.parquet(path)
+    """Write ``df`` below the shared folder and read it back, which ends its lineage.
+
+    The shuffle files of the write have then served their purpose and are removed at once.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(REMOVE_SHUFFLES)
+    conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(REMOVE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
