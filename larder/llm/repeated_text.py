@@ -157,7 +157,8 @@ def remove_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     asked = found.where("NOT whole").groupBy("doc_id").agg(F.collect_list("place").alias("asked"))
     strings = texts.join(asked, "doc_id").mapInArrow(single, f"doc_id {doc_type}, string long, place long")
     partly = strings.withColumn("owner", F.min("doc_id").over(Window.partitionBy("string"))).where("doc_id > owner")
-    spans = (found.where("whole").select("doc_id", "place").unionByName(partly.select("doc_id", "place"))
+    partly = stored(partly.select("doc_id", "place"), f"{work}/partly")
+    spans = (found.where("whole").select("doc_id", "place").unionByName(partly)
              .groupBy("doc_id").agg(F.collect_list("place").alias("spans")))
     return (docs.select("doc_id", whole_text().alias("text")).join(spans, "doc_id", "left").select("doc_id", "text", "spans")
             .mapInArrow(erase, f"doc_id {doc_type}, n_bytes long, n_removed long, n_spans long, kept binary"))

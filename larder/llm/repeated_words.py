@@ -193,7 +193,8 @@ def remove_repeated_words(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     windows = texts.join(asked, "doc_id").select("doc_id", "text", "asked").mapInArrow(
         single, f"doc_id {doc_type}, high long, low long, {SPAN_TYPE}, settled boolean")
     partly = windows.withColumn("owner", F.min("doc_id").over(Window.partitionBy("high", "low"))).where("settled OR doc_id > owner")
-    spans = (found.where("whole").select("doc_id", "span").unionByName(partly.select("doc_id", F.struct(*SPAN).alias("span")))
+    partly = stored(partly.select("doc_id", F.struct(*SPAN).alias("span")), f"{work}/partly")
+    spans = (found.where("whole").select("doc_id", "span").unionByName(partly)
              .groupBy("doc_id").agg(F.collect_list("span").alias("spans")))
     return (docs.select("doc_id", whole_text().alias("text")).join(spans, "doc_id", "left").select("doc_id", "text", "spans")
             .mapInArrow(erase, f"doc_id {doc_type}, n_words long, n_removed long, kept string"))
