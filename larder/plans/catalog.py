@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, LongType, StringType, StructField,
                                StructType)
 
-from larder.functions.labels import DAIRY_KEYWORDS, normalize_label, parse_label_text, tidy_label_array
+from larder.functions.labels import normalize_label, parse_label_text, tidy_label_array
 from larder.functions.partitions import spread
 from larder.functions.text import blank_to_null, collapse_ws, is_blank, strip_ws
 from larder.operators import clean as C
@@ -268,12 +268,8 @@ def build_article_catalog(pages: DataFrame) -> DataFrame:
     rows = rows.checkpoint(eager=True)
     by_name = LB.name_label_sets(rows.select("name"), list_lines)
     merged = rows.join(by_name, "name", "left")
-    low = F.lower("ingred")
-    dairy_free = ~is_blank("ingred")
-    for k in DAIRY_KEYWORDS:
-        dairy_free = dairy_free & ~low.contains(k)
     evidence = F.concat(F.coalesce("name_labels", F.array().cast("array<string>")),
-                        F.when(dairy_free, F.array(F.lit("dairy free")))
+                        F.when(LB.lacks_keywords("ingred"), F.array(F.lit("dairy free")))
                         .otherwise(F.array().cast("array<string>")))
     labels = (F.when(F.col("source") == F.lit("list"), F.col("own_labels"))
               .when(F.col("ingred").isNotNull(), tidy_label_array(evidence)))

@@ -3,6 +3,8 @@ against a brute-force comparison of every pair."""
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -105,6 +107,25 @@ def test_fuzzy_join_finds_near_and_accented_names(spark):
     assert all(name != "Oat Bar" for name, _ in actual)
 
 
+@pytest.mark.parametrize("threshold", [0.97, 0.9])
+def test_no_similar_pair_is_missed(spark, threshold):
+    rng = random.Random(11)
+
+    def changed(text):
+        chars = list(text)
+        for _ in range(rng.randint(0, 5)):
+            at = rng.randrange(len(chars) + 1)
+            chars[at:at + rng.randint(0, 1)] = rng.choice(["", "é", "x", "🙂", chars[at - 1] if chars else "y"])
+        return "".join(chars)
+
+    left = ["".join(rng.choices("abcde é", k=rng.randint(0, 70))) for _ in range(60)]
+    right = [changed(rng.choice(left)) for _ in range(300)]
+    frames = [spark.createDataFrame([(t,) for t in texts], "text string") for texts in (left, right)]
+    found = {(r.a, r.b) for r in LB.similar_pairs(*frames, threshold).collect()}
+    assert found == {(a, b) for a in left for b in right if jaro_winkler(a, b) > threshold}
+    assert len(found) > 50
+
+
 def test_merge_labels_nulls_rows_without_ingredients(spark, small_dir):
     merged = jobs.merge_labels(spark, small_dir)
     rows = spark.read.parquet(f"{small_dir}/article_rows.parquet")

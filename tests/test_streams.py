@@ -62,3 +62,23 @@ def test_item_stream_keeps_newest_page_whatever_the_order(spark, tiny_dir, tmp_p
     want = rows_of(streams.newest_per_item(streams.kept_item_pages(pages)))
     assert len(got) > 0
     assert got == want
+
+
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    table = str(tmp_path / "items")
+
+    def batch(number, *rows):
+        # Made-up item rows: id, fetch, name.
+        values = [tuple({"item_id": i, "page_id": p, "name": n}.get(c) for c in streams.ITEM_COLUMNS) for i, p, n in rows]
+        frame = spark.createDataFrame(values, streams.ITEM_SCHEMA).withColumn("fetched_at", F.lit("2026-05-01").cast("timestamp"))
+        streams.merge_items(spark, frame, number, table)
+
+    batch(0, *[(str(i), i, "old") for i in range(300)])
+    batch(1, ("7", 900, "new"), ("7", 901, "newest"), ("8", 1, "late"))
+    batch(2)
+    assert len(list((tmp_path / "items" / "version=0").glob("bucket=*"))) == streams.ITEM_BUCKETS
+    assert 1 <= len(list((tmp_path / "items" / "version=1").glob("bucket=*"))) <= 2
+    # A batch that failed is repeated whole.
+    batch(1, ("7", 900, "new"), ("9", 902, "newest"))
+    found = {r.item_id: r.name for r in streams.read_items(spark, table).collect()}
+    assert found == {str(i): "old" for i in range(300)} | {"7": "new", "9": "newest"}
