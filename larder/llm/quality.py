@@ -83,47 +83,53 @@ def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column, rows_per_cla
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); only its rows
     where ``usable`` holds are learned from. The sample is chosen by a hash of
     ``doc_id``, so it is the same in every run. One half builds the
-    dictionaries, the other calibrates the score with the classes weighted as
-    often as they occur. ``sample_chars`` bounds what one sampled text adds.
-    Labels without text are passed over. With no usable labels every score is 0.5.
+    dictionaries. Of its texts longer than ``sample_chars``, blocks from all over the
+    text are taken. The other half, on whole texts, calibrates the score with the
+    classes weighted as often as they occur. Labels without text are passed over.
+    With no usable labels every score is 0.5.
     """
     known = labels.where(usable & F.col("quality").isin(0, 1)).select("doc_id", "quality")
     shares = {int(r["quality"]): r["count"] for r in known.groupBy("quality").count().collect()}
+    length, n_blocks = F.char_length("text"), sample_chars // BLOCK_BYTES
+    blocks = F.transform(F.sequence(F.lit(0), F.lit(n_blocks - 1)), lambda i: F.substring(
+        "text", (i * (length - BLOCK_BYTES) / (n_blocks - 1)).cast("int") + 1, F.lit(BLOCK_BYTES)))
+    sample = F.when(length <= sample_chars, F.col("text")).otherwise(F.array_join(blocks, ""))
     texts: dict[int, list[bytes]] = {0: [], 1: []}
+    held: list[tuple] = []
     for label in shares:
         picked = (known.where(F.col("quality") == label)
                   .orderBy(F.xxhash64("doc_id"), "doc_id").limit(2 * rows_per_class))
         # The picked side holds at most 2 * rows_per_class ids.
-        rows = (docs.select("doc_id", F.substring("text", 1, sample_chars).alias("text"))
-                .where(F.col("text") != "").join(F.broadcast(picked), "doc_id")
-                .select("doc_id", "text").collect())
-        texts[label] = [r["text"].encode() for r in sorted(rows, key=lambda r: (r["doc_id"], r["text"]))]
-    good, bad = (_dictionary(texts[label][::2], dictionary_bytes) for label in (1, 0))
-    with_good, with_bad = _compressor(good), _compressor(bad)
-    x, y, weight = [], [], []
-    for label in (0, 1):
-        held = texts[label][1::2] or texts[label]
-        for text in held:
-            x.append(_size_difference(text, with_good, with_bad))
-            y.append(label)
-            weight.append(shares[label] / len(held) / sum(shares.values()) * 1000)
-    if not x:
+        rows = (docs.where(F.col("text") != "").join(F.broadcast(picked), "doc_id")
+                .select("doc_id", sample.alias("text")).collect())
+        rows.sort(key=lambda r: (r["doc_id"], r["text"]))
+        texts[label] = [r["text"].encode() for r in rows[::2]]
+        held += [(doc_id, label) for doc_id in {r["doc_id"] for r in rows[1::2] or rows}]
+    good, bad = (_dictionary(texts[label], dictionary_bytes) for label in (1, 0))
+    if not held:
         return QualityModel(good, bad, 0.0, 0.0)
-    return QualityModel(good, bad, *_logistic_fit(np.array(x), np.array(y), np.array(weight)))
+    chosen = docs.sparkSession.createDataFrame(held, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, label int")
+    measured = docs.where(F.col("text") != "").join(F.broadcast(chosen), "doc_id").select(
+        "label", _size_differences(good, bad)("text").alias("x")).toPandas()
+    measured = measured.sort_values(["label", "x"])
+    weight = measured["label"].map(shares) / measured["label"].map(measured["label"].value_counts()) / sum(shares.values()) * 1000
+    return QualityModel(good, bad, *_logistic_fit(*(c.to_numpy(float) for c in (measured["x"], measured["label"], weight))))
 
 
-def quality_score(model: QualityModel, text: Column) -> Column:
-    """The probability (0 to 1) that ``text`` is good; an empty text gets the curve's intercept."""
-
+def _size_differences(good: bytes, bad: bytes):
     @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        good, bad = _compressor(model.good), _compressor(model.bad)
+    def difference(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        with_good, with_bad = _compressor(good), _compressor(bad)
         for batch in batches:
-            x = np.array([_size_difference(t.encode(), good, bad) for t in batch], dtype=float)
-            z = np.clip(model.slope * x + model.intercept, -700, 700)
-            yield pd.Series(1 / (1 + np.exp(-z)))
+            yield pd.Series([_size_difference(t.encode(), with_good, with_bad) for t in batch], dtype=float)
+
+    return difference
 
-    return score(text)
+
+def quality_score(model: QualityModel, text: Column) -> Column:
+    """The probability (0 to 1) that ``text`` is good; an empty text gets the curve's intercept."""
+    z = _size_differences(model.good, model.bad)(text) * model.slope + model.intercept
+    return 1 / (1 + F.exp(-z))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:

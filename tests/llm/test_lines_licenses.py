@@ -62,3 +62,12 @@ def test_licence_texts_wrapped_headers_and_notices_within_lines_are_found(spark)
     rows += [(f"plain{i}", f"line {i} of the plain text\nwith some words of its own") for i in range(50)]
     found = {r.path: r.license for r in scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
     assert {path: name for path, name in found.items() if name} == wanted
+
+
+def test_a_licence_text_inside_a_much_longer_file_is_found(spark):
+    text = (Path(licenses.__file__).parent / "notices" / "Apache-2.0_text.txt").read_text()
+    around = " ".join(f"word{i % 997}" for i in range(2 * len(text.split())))
+    rows = [("src/all.txt", f"{around} {text} {around}"), ("src/b.txt", around)]
+    rows += [(f"other/{i}", f"line {i} of the plain text") for i in range(50)]
+    found = {r.path: r.license for r in licenses.find_notices(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found == {"src/all.txt": "Apache-2.0"}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -33,6 +34,18 @@ def test_odd_texts_get_scores_and_no_labels_mean_no_opinion(spark, odd_docs, no_
     assert score_quality(no_docs, unsure).count() == 0
 
 
+def test_long_labelled_texts_count_with_their_ends(spark):
+    rng = random.Random(3)
+    styles = [[f"{letter}{i * 7919 % 10007}" for i in range(300)] for letter in "bg"]
+    opening = " ".join(rng.choices([f"same{i}" for i in range(3000)], k=5000))
+    rows = [(i, f"{opening} {' '.join(rng.choices(styles[i % 2], k=5000))}") for i in range(60)]
+    rows += [(100 + i, " ".join(rng.choices(styles[i % 2], k=80))) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    found = {r.doc_id: r.score for r in score_quality(docs, fit_quality(docs, labels, F.lit(True))).where("doc_id >= 100").collect()}
+    assert min(found[i] for i in range(101, 120, 2)) > 0.5 > max(found[i] for i in range(100, 120, 2))
+
+
 def _words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
