@@ -9,9 +9,12 @@ in every document, and whoever holds the key can reverse them.
 from __future__ import annotations
 
 import datetime
+import functools
 import hashlib
+import ipaddress
 import re
 import string
+import unicodedata
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,22 +26,92 @@ ROUNDS = 8
 FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 DAYS = datetime.date(2100, 1, 1).toordinal() - FIRST_DAY
 
-PATTERNS = {
-    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)",
-    "secret": r"(?<=(?ai:password=))[^\s\"'&]+|(?<=(?ai:token = \"))[^\"]+"
-              r"|\b(?ai:[0-9a-f]{32,64}|AKIA[0-9A-Z]{16}|sk-[A-Za-z0-9]{20,})\b",
-    "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.])",
-    "date": r"(?<![\d/-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\d/-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ -]?)?\(\d{3}\) ?\d{3}[ -]\d{4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ -]?\d{2,4}){2,5}(?!\d)"
-             r"|(?<![\w-])\d{3}-\d{3}-\d{4}(?![\w-])",
-    "social": r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
-    "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
-}
-FINDER = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+MONTHS = ("January|February|March|April|May|June|July|August|September|October|November|December"
+          "|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec")
+# Ways to write a date. One that reads in several ways belongs to the first.
+DATE_FORMS = ("%Y-%m-%d", "%Y/%m/%d", "%d/%m/%Y", "%m/%d/%Y", "%d.%m.%Y", "%B %d, %Y", "%B %-d, %Y", "%b %d, %Y",
+              "%b %-d, %Y", "%d %B %Y", "%-d %B %Y", "%d %b %Y", "%-d %b %Y")
+SECRET_NAME = (r"(?ai:\w{0,40}?(?:passw(?:or)?d|passphrase|pwd|secret|token|credential|(?:api|access|private|auth)[_ -]?key)"
+               r"[\w-]{0,20}[\"']?\s{0,3})")
+# The named group of each pattern is the value; what stands before it names the value and stays.
+# A kind with several patterns numbers their groups.
+PATTERNS = [
+    r"(?P<email>\w[\w.%+'-]{0,63}+)(?=@[\w-]+\.\w)",
+    # Unquoted words after a colon may be prose; secrets have digits.
+    SECRET_NAME + r"(?:[:=]=?>?\s{0,3}(?:\"(?P<secret_1>[^\"\n]+)\"|'(?P<secret_2>[^'\n]+)')|=\s{0,3}(?P<secret_3>[^\s\"'&,;]+)"
+                  r"|:\s{0,3}(?P<secret_4>(?=[^\s\"'&,;\d]*\d)[^\s\"'&,;]{6,}))",
+    r"(?ai:authorization[\"']?\s{0,3}[:=]\s{0,3}[\"']?(?:bearer|basic|token)\s+)(?P<secret_5>[^\s\"',;]+)",
+    r"(?:AKIA|ASIA|gh[pousr]_|github_pat_|sk-|xox[abprs]-|AIza|eyJ)(?P<secret_6>[\w.-]{16,}+)",
+    r"(?P<secret_7>(?ai:[0-9a-f]{32,64}))(?!\w)",
+    r"(?i:account|acct|card|customer|passport|patient|member)(?i:\s(?:number|no\.?|id))?[:#]?\s#?(?P<number>\d(?:[ -]?\d){5,18})(?![\w-])",
+    r"(?<![\w:.])(?P<network>(?ai:[0-9a-f]{0,4}:){2,7}(?ai:[0-9a-f]{0,4}))(?![\w:])",
+    r"(?<![\d.])(?P<address>(?:\d{1,3}\.){3}\d{1,3})(?!\.?\d)",
+    r"(?<![\d/-])(?P<date_1>\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\d/-])",
+    rf"(?P<date_2>(?:{MONTHS}) \d\d?, \d{{4}}|\d\d? (?:{MONTHS}) \d{{4}})(?!\w)",
+    r"(?<![\w+])(?P<phone_1>(?:\+\d{1,3}[ -]?)?\(\d{3}\) ?\d{3}[ -]\d{4})(?!\d)",
+    r"(?<![\w+])(?P<phone_2>\+\d{1,3}(?:[ -]?\d{2,4}){2,5})(?!\d)",
+    r"(?<![\w-])(?P<phone_3>\d{3}-\d{3}-\d{4})(?![\w-])",
+    r"(?<![\w-])(?P<social>\d{3}-\d\d-\d{4})(?![\w-])",
+    r"(?<![\w-])(?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w-])",
+]
+# Plain words are passed over in runs, unless the next word can make them the name of a value or a month.
+PLAIN_WORDS = r"(?:[^\W\d_]++[,.;]?+\s++(?![:=#\d]|(?i:number|no|id|key)\b))++"
+# Any other word is passed over whole, so values begin where words do and long words take linear time.
+FINDER = re.compile("|".join([PLAIN_WORDS, *PATTERNS, r"\w++"]))
 ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
-# Forms of secrets, with the alphabets of each: hex digits in lower, upper or mixed case, and all others.
-SECRETS = [(re.compile("[0-9a-f]+"), ("0123456789abcdef",)), (re.compile("[0-9A-F]+"), ("0123456789ABCDEF",)),
-           (re.compile("[0-9a-fA-F]+"), (string.digits, "abcdef", "ABCDEF")), (re.compile("(?s:.*)"), ALPHABETS)]
+HEX_ALPHABETS = (string.digits, "abcdef", "ABCDEF")
+
+
+@functools.cache
+def _alphabet(char: str) -> str:
+    """The letters that may stand for a letter outside ASCII: its neighbours of the same case."""
+    first = ord(char) // 64 * 64
+    return "".join(c for c in map(chr, range(first, first + 64)) if unicodedata.category(c) == unicodedata.category(char))
+
+
+def _is_hex(text: str) -> bool:
+    return all(c in string.hexdigits for c in text)
+
+
+def _date_form(text: str) -> tuple[str, int] | None:
+    """The first form that writes a date just like ``text``, and its day number."""
+    for form in DATE_FORMS:
+        try:
+            day = datetime.datetime.strptime(text, form.replace("%-", "%"))
+        except ValueError:
+            continue
+        if day.strftime(form) == text and 0 <= day.toordinal() - FIRST_DAY < DAYS:
+            return form, day.toordinal() - FIRST_DAY
+    return None
+
+
+def _is_network(text: str) -> bool:
+    """An IPv6 address that no clock time or name in program code looks like."""
+    try:
+        ipaddress.IPv6Address(text)
+    except ValueError:
+        return False
+    return any(c.isdigit() for c in text) and any(len(group) > 2 for group in text.split(":"))
+
+
+def _is_social(text: str) -> bool:
+    area, group, serial = text.split("-")
+    return area not in ("000", "666") and area < "900" and group != "00" and serial != "0000"
+
+
+def _is_phone(text: str) -> bool:
+    """Up to 15 digits, not all alike; country codes do not begin with 0."""
+    digits = [c for c in text if c.isdigit()]
+    return 7 <= len(digits) <= 15 and len(set(digits)) > 1 and not text.startswith("+0")
+
+
+def _is_card(text: str) -> bool:
+    """A number with a valid check digit in a range that card issuers use."""
+    digits = [int(c) for c in text if c.isdigit()]
+    return 2 <= digits[0] <= 6 and (len(digits) > 13 or digits[0] == 4) and _check_digit(digits[:-1]) == digits[-1]
+
+
+VALID = {"network": _is_network, "social": _is_social, "phone": _is_phone, "card": _is_card}
 
 
 class Pseudonymizer:
@@ -65,7 +138,8 @@ class Pseudonymizer:
 
     def _characters(self, text: str, kind: str, back: bool, alphabets=ALPHABETS) -> str:
         """Permute letters and digits within their own alphabets; other characters stay."""
-        places = [(i, a) for i, c in enumerate(text) for a in alphabets if c in a]
+        places = [(i, a) for i, c in enumerate(text)
+                  for a in (alphabets if c.isascii() else (_alphabet(c),) if c.isalpha() else ()) if c in a]
         value, size = 0, 1
         for i, alphabet in places:
             value, size = value * len(alphabet) + alphabet.index(text[i]), size * len(alphabet)
@@ -76,49 +150,33 @@ class Pseudonymizer:
         return "".join(out)
 
     def _date(self, text: str, back: bool) -> str | None:
-        pattern = "%Y-%m-%d" if text[4] == "-" else "%d/%m/%Y" if text[2] == "/" else "%d.%m.%Y"
-        for way in (pattern, "%m/%d/%Y" if text[2] == "/" else pattern):
-            try:
-                day = datetime.datetime.strptime(text, way).toordinal() - FIRST_DAY
-            except ValueError:
-                continue
-            if 0 <= day < DAYS:
-                # A date that reads both ways must do so afterwards, to be found again.
-                moved = day
-                while True:
-                    moved = self._permute(moved, DAYS, "date" + way, back)
-                    new = datetime.date.fromordinal(moved + FIRST_DAY)
-                    if way != "%m/%d/%Y" or new.day > 12:
-                        return new.strftime(way)
-        return None
-
-    def _card(self, text: str, back: bool) -> str | None:
+        """Permute the days that are written in the form of ``text``."""
+        if not (read := _date_form(text)):
+            return None
+        form, day = read
+        while True:
+            day = self._permute(day, DAYS, "date" + form, back)
+            new = datetime.date.fromordinal(day + FIRST_DAY).strftime(form)
+            if _date_form(new) == read[:1] + (day,):
+                return new
+
+    def _card(self, text: str, back: bool) -> str:
         """Permute all digits but the last, then set the check digit anew."""
-        digits = [int(c) for c in text if c.isdigit()]
-        if _check_digit(digits[:-1]) != digits[-1]:
-            while True:  # a number without a valid check digit stays one without
-                text = self._characters(text, "number", back)
-                digits = [int(c) for c in text if c.isdigit()]
-                if _check_digit(digits[:-1]) != digits[-1]:
-                    return text
-        end = len(text) - 1
-        body = self._characters(text[:end], "card", back)
+        body = self._characters(text[:-1], "card", back)
         return body + str(_check_digit([int(c) for c in body if c.isdigit()]))
 
     def _secret(self, text: str, back: bool) -> str:
-        """Permute a secret within its form, by which it is recognised on the way back."""
-        form = next(i for i, (pattern, _) in enumerate(SECRETS) if pattern.fullmatch(text))
+        """Permute a secret; hex strings stay hex strings, and others do not become any."""
+        is_hex = _is_hex(text)
         while True:
-            text = self._characters(text, "secret", back, SECRETS[form][1])
-            if not any(pattern.fullmatch(text) for pattern, _ in SECRETS[:form]):
+            text = self._characters(text, "secret", back, HEX_ALPHABETS if is_hex else ALPHABETS)
+            if _is_hex(text) == is_hex:
                 return text
 
     def replace(self, kind: str, text: str, back: bool = False) -> str | None:
         """The pseudonym of one value, or None where it is not valid for its kind."""
         if kind == "date":
             return self._date(text, back)
-        if kind == "card":
-            return self._card(text, back)
         if kind == "address":
             parts = [int(p) for p in text.split(".")]
             if max(parts) > 255 or any(str(p) != s for p, s in zip(parts, text.split("."))):
@@ -126,23 +184,31 @@ class Pseudonymizer:
             return ".".join(map(str, self._permute(int.from_bytes(parts, "big"), 1 << 32, kind, back).to_bytes(4, "big")))
         if kind == "secret":
             return self._secret(text, back)
-        if kind == "phone" and text.startswith("+"):
-            code = re.match(r"\+\d{1,3}(?=[ (-])|\+\d", text).group()
-            return code + self._characters(text[len(code):], kind, back)
-        return self._characters(text, kind, back)
+        valid = VALID.get(kind, lambda _: True)
+        if not valid(text):
+            return None
+        while True:  # until the pseudonym is valid too, which the way back does alike
+            if kind == "card":
+                text = self._card(text, back)
+            elif kind == "phone" and text.startswith("+"):
+                code = re.match(r"\+\d{1,3}(?=[ (-])|\+\d", text).group()
+                text = code + self._characters(text[len(code):], kind, back)
+            else:
+                text = self._characters(text, kind, back, HEX_ALPHABETS if kind == "network" else ALPHABETS)
+            if valid(text):
+                return text
 
     def rewrite(self, text: str, back: bool = False) -> tuple[str, list[str]]:
         """The text with every valid value replaced, and the kinds replaced in order."""
-        kinds = []
-
-        def one(match: re.Match) -> str:
-            new = self.replace(match.lastgroup, match.group(), back)
-            if new is None:
-                return match.group()
-            kinds.append(match.lastgroup)
-            return new
-
-        return FINDER.sub(one, text), kinds
+        parts, kinds, end = [], [], 0
+        for match in FINDER.finditer(text):
+            if group := match.lastgroup:
+                kind = group.partition("_")[0]
+                if (new := self.replace(kind, match[group], back)) is not None:
+                    parts += text[end:match.start(group)], new
+                    kinds.append(kind)
+                    end = match.end(group)
+        return "".join(parts) + text[end:], kinds
 
 
 def _check_digit(digits: list[int]) -> int:
