@@ -32,6 +32,27 @@ def test_texts_that_only_share_a_digest_stay_apart(odd_docs, odd_rows):
     assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in found.collect()} == expected
 
 
+def test_later_deliveries_are_compared_with_earlier_ones(spark, tmp_path):
+    deliveries = [[(5, "a b"), (6, "other"), (7, None)], [(1, "ab"), (5, "a b"), (8, "a  b"), (9, "new"), (10, "")], [(2, "a b"), (3, "new")]]
+    found = []
+    for i, rows in enumerate(deliveries):
+        spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/docs{i}")
+        docs = spark.read.parquet(f"{tmp_path}/docs{i}")
+        found.append({r.doc_id: (r.keep_id, r.group_size, r.kept) for r in find_copies(docs, state_dir=f"{tmp_path}/state").collect()})
+    assert found[0] == {5: (5, 1, True), 6: (6, 1, True), 7: (7, 1, True)}
+    assert found[1] == {1: (8, 4, False), 5: (8, 4, False), 8: (8, 4, True), 9: (9, 1, True), 10: (7, 2, False)}
+    assert found[2] == {2: (8, 5, False), 3: (3, 2, True)}
+
+
+def test_earlier_texts_that_only_share_a_digest_are_read_and_kept_apart(spark, tmp_path):
+    found = []
+    for i, rows in enumerate([[(1, "first text")], [(2, "second"), (3, "first  text"), (4, "firsttext")]]):
+        spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/docs{i}")
+        copies = find_copies(spark.read.parquet(f"{tmp_path}/docs{i}"), lambda text: F.lit(b"same"), f"{tmp_path}/state")
+        found.append({r.doc_id: (r.keep_id, r.kept) for r in copies.collect()})
+    assert found == [{1: (1, True)}, {2: (2, True), 3: (3, True), 4: (3, False)}]
+
+
 def test_dropping_copies_keeps_columns_and_one_row_each(odd_docs, odd_rows, repeated_docs, no_docs):
     kept = drop_copies(odd_docs)
     assert kept.schema == odd_docs.schema
