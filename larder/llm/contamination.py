@@ -4,7 +4,8 @@ Each benchmark passage is cut into windows of consecutive words. The index
 stores, for the rarest terms of every window, where they stand in the
 documents. Moving each position back by the term's place in its window gives
 the start the window would have; starts on which the lists of the rarest terms
-agree are then compared word for word with the document.
+agree are then compared word for word with the document. Windows with a few
+words put in between are found likewise, from starts that almost agree.
 """
 
 from __future__ import annotations
@@ -61,29 +62,55 @@ def index_rarest_terms(docs: DataFrame, windows: DataFrame, work: str) -> DataFr
             .withColumn("start", F.col("position") - F.col("place")).drop("term", "position"))
 
 
-def proximity_matches(starts: DataFrame, slack: int) -> DataFrame:
-    """Documents where a window's rarest terms stand within ``slack`` words of their places.
+def _end_in_order(terms: Column, begin: Column, last: Column) -> Column:
+    """Where the last of ``terms`` stands when each is the next one after the term before it.
 
-    ``starts`` comes from ``index_rarest_terms``. Returns ``doc_id, phrase,
-    start, spread``; a spread of 0 is what an exact phrase has.
+    Looks at ``words`` from ``begin`` up to ``last``; NULL if a term is missing.
     """
-    first = starts.where("n_lists > 1").select("doc_id", "phrase", "place", "start",
-                                               F.floor(F.col("start") / (slack + 1)).alias("cell"))
-    second = first.select("doc_id", "phrase", F.col("place").alias("place_2"), F.col("start").alias("start_2"),
-                          F.explode(F.array(*[F.col("cell") + d for d in (-1, 0, 1)])).alias("cell"))
-    spread = F.abs(F.col("start") - F.col("start_2"))
-    return (first.join(second, ["doc_id", "phrase", "cell"])
-            .where((F.col("place") < F.col("place_2")) & (spread <= slack))
-            .groupBy("doc_id", "phrase", "start").agg(F.min(spread).alias("spread")))
+    def follow(end: Column, term: Column) -> Column:
+        step = F.array_position(F.slice("words", end + 2, F.greatest(last - end, F.lit(0))), term)
+        return F.when(step > 0, end + step.cast("int"))
 
+    return F.aggregate(terms, begin - 1, follow)
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Per document: how many words lie inside benchmark windows, and of which items.
 
-    Returns ``doc_id, n_words, n_hit, items`` (distinct ids, sorted as text).
-    NULL and empty texts have no words. Repeated rows are answered alike, rows
-    without a ``doc_id`` have no hits, and without benchmark rows nothing is hit.
+def proximity_matches(docs: DataFrame, benchmark: DataFrame, slack: int = 2) -> DataFrame:
+    """Benchmark windows whose words stand in order in a document, with up to ``slack`` words between them.
+
+    Returns ``doc_id, phrase, items, start, spread``: the place of the first word
+    and the number of words between. A spread of 0 is an exact phrase. Rows without
+    a ``doc_id``, NULL and empty texts match nothing; repeated rows give one match.
     """
+    work = fresh_dir(docs.sparkSession, "proximity")
+    windows = stored(phrase_windows(benchmark), f"{work}/windows")
+    starts = stored(index_rarest_terms(docs.dropna(subset=["doc_id"]), windows, work).select(
+        "doc_id", "phrase", "n_terms", "n_lists", "place", "start",
+        F.floor(F.col("start") / (slack + 1)).alias("cell")).distinct(), f"{work}/starts")
+    # Words put in before a term move its start back by their number, so two starts of one match differ by at most slack.
+    second = starts.select("doc_id", "phrase", F.col("place").alias("place_2"), F.col("start").alias("start_2"),
+                           F.explode(F.array(F.col("cell"), F.col("cell") + 1)).alias("cell"))
+    second = second.unionByName(starts.select("doc_id", "phrase", F.col("place").alias("place_2"),
+                                              F.col("start").alias("start_2"), (F.col("cell") - 1).alias("cell")))
+    near = (starts.where("n_lists > 1").join(second, ["doc_id", "phrase", "cell"])
+            .where((F.col("place") < F.col("place_2")) & F.col("start_2").between(F.col("start"), F.col("start") + slack))
+            .select("doc_id", "phrase", "n_terms", "start"))
+    near = near.unionByName(starts.where("n_lists = 1").select(near.columns))
+    begins = near.select("doc_id", "phrase", "n_terms", F.explode(
+        F.sequence(F.greatest(F.col("start") - slack, F.lit(0)), F.col("start"))).alias("start")).where("start >= 0").distinct()
+    found = begins.join(windows.select("phrase", "items"), "phrase").groupBy("doc_id").agg(
+        F.collect_list(F.struct("phrase", "items", "n_terms", "start")).alias("begins"))
+    matched = F.transform("begins", lambda b: F.struct(
+        b["phrase"].alias("phrase"), b["items"].alias("items"), b["start"].alias("start"),
+        F.when(F.get("words", b["start"]) == F.substring_index(b["phrase"], " ", 1),
+               _end_in_order(F.split(b["phrase"], " "), b["start"], b["start"] + b["n_terms"] + slack - 1)
+               - b["start"] - b["n_terms"] + 1).alias("spread")))
+    return (docs.select("doc_id", words(whole_text()).alias("words")).join(found, "doc_id")
+            .select("doc_id", F.inline(matched)).where(F.col("spread") <= slack).distinct())
+
+
+def _with_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Every row of ``docs`` as its ``text`` and the struct ``row`` of its other columns, with ``n_words, n_hit, items``."""
+    others = [c for c in docs.columns if c.lower() != "text"]
     work = fresh_dir(docs.sparkSession, "contamination")
     windows = stored(phrase_windows(benchmark), f"{work}/windows")
     starts = index_rarest_terms(docs.dropna(subset=["doc_id"]), windows, work)
@@ -97,14 +124,24 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     covered = F.flatten(F.transform("matches", lambda m: F.sequence(m["start"], m["start"] + m["n_terms"] - 1)))
     items = F.flatten(F.transform("matches", lambda m: m["items"]))
     return (
-        docs.select("doc_id", "text").join(found, "doc_id", "left")
-        .select("doc_id", words(whole_text()).alias("words"),
+        docs.select("doc_id", "text", F.struct(*others).alias("row")).join(found, "doc_id", "left")
+        .select("row", "text", words(whole_text()).alias("words"),
                 F.coalesce("starts", F.array().cast(found.schema["starts"].dataType)).alias("starts"))
-        .select("doc_id", F.size("words").cast("long").alias("n_words"), exact.alias("matches"))
-        .select("doc_id", "n_words", F.size(F.array_distinct(covered)).cast("long").alias("n_hit"),
+        .select("row", "text", F.size("words").cast("long").alias("n_words"), exact.alias("matches"))
+        .select("row", "text", "n_words", F.size(F.array_distinct(covered)).cast("long").alias("n_hit"),
                 F.array_sort(F.array_distinct(items)).alias("items")))
 
 
+def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Per document: how many words lie inside benchmark windows, and of which items.
+
+    Returns ``doc_id, n_words, n_hit, items`` (distinct ids, sorted as text).
+    NULL and empty texts have no words. Repeated rows are answered alike, rows
+    without a ``doc_id`` have no hits, and without benchmark rows nothing is hit.
+    """
+    return _with_matches(docs.select("doc_id", "text"), benchmark).select("row.doc_id", "n_words", "n_hit", "items")
+
+
 def contaminated(share: int = 20) -> Column:
     """At least one word in ``share`` is hit."""
     return (F.col("n_hit") > 0) & (share * F.col("n_hit") >= F.col("n_words"))
@@ -112,5 +149,6 @@ def contaminated(share: int = 20) -> Column:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are not contaminated, with their columns unchanged."""
-    dirty = find_contamination(docs, benchmark).where(contaminated()).select("doc_id")
-    return docs.join(dirty, "doc_id", "left_anti")
+    rows = _with_matches(docs, benchmark).where(~contaminated())
+    return rows.select(
+        *["text" if c.lower() == "text" else F.col("row")[c].alias(c) for c in docs.columns])

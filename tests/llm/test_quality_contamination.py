@@ -7,11 +7,9 @@ import re
 
 from pyspark.sql import functions as F
 
-from larder.llm.contamination import (contaminated, drop_contaminated, find_contamination,
-                                      index_rarest_terms, phrase_windows, proximity_matches)
+from larder.llm.contamination import contaminated, drop_contaminated, find_contamination, proximity_matches
 from larder.llm.jobs import held_out
 from larder.llm.quality import fit_quality, score_quality
-from larder.sources.tables import fresh_dir
 
 
 def test_scores_separate_held_out_labels(spark, small_dir):
@@ -93,10 +91,40 @@ def test_odd_tables(spark, repeated_docs, no_docs, odd_docs):
     assert find_contamination(odd_docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
-def test_proximity_allows_words_between(spark):
-    docs = spark.createDataFrame([(1, "red fox ran far"), (2, "red quick fox ran"), (3, "fox far red")],
-                                 "doc_id long, text string")
-    windows = phrase_windows(spark.createDataFrame([(1, "red fox")], "item_id long, text string"))
-    starts = index_rarest_terms(docs, windows, fresh_dir(spark, "near"))
-    assert {(r.doc_id, r.spread) for r in proximity_matches(starts, 1).collect()} == {(1, 0), (2, 1)}
-    assert {r.doc_id for r in proximity_matches(starts, 0).collect()} == {1}
+def _expected_near(docs, items, slack):
+    out = set()
+    for doc_id, text in docs:
+        words = _words(text)
+        for item, passage in items:
+            terms = _words(passage)
+            for window in {tuple(terms[i:i + 13]) for i in range(max(1, len(terms) - 12) if terms else 0)}:
+                for start in range(len(words)):
+                    end = start - 1
+                    for term in window if words[start] == window[0] else [None]:
+                        end = next((i for i in range(end + 1, len(words)) if words[i] == term), len(words) + slack + 99)
+                    if end - start + 1 - len(window) <= slack:
+                        out.add((doc_id, " ".join(window), start, end - start + 1 - len(window)))
+    return out
+
+
+def test_windows_with_words_put_in_match_a_plain_search(spark):
+    rng = random.Random(5)
+    items = [(1, "red fox"), (2, "one"), (3, " ".join(f"t{i % 9}" for i in range(15))), (4, None), (5, "a a b")]
+    docs = [(1, "Red fox ran far, one day"), (2, "red quick fox ran red"), (3, "fox far red"), (4, None), (5, "a a a c b b a")]
+    for i in range(6, 40):
+        words = _words(items[2][1]) + ["a", "b", "red"]
+        for _ in range(rng.randint(0, 4)):
+            words.insert(rng.randrange(len(words)), rng.choice(["new", "t3", "a", "fox"]))
+        docs.append((i, " ".join(words)))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    table = spark.createDataFrame(docs + [(None, "red fox"), (1, docs[0][1])], "doc_id long, text string")
+    for slack in (0, 3):
+        found = [(r.doc_id, r.phrase, r.start, r.spread) for r in proximity_matches(table, benchmark, slack).collect()]
+        assert len(found) == len(set(found)) and set(found) == _expected_near(docs, items, slack)
+
+
+def test_a_clean_text_stays_when_its_id_repeats(spark):
+    docs = spark.createDataFrame([(1, "b c d", "x"), (1, "other words", "y"), (None, "b c d", "z")], "doc_id long, text string, starts string")
+    benchmark = spark.createDataFrame([(1, "b c d")], "item_id long, text string")
+    kept = drop_contaminated(docs, benchmark)
+    assert kept.schema == docs.schema and sorted(r.starts for r in kept.collect()) == ["y", "z"]
