@@ -91,8 +91,8 @@ class Criteria:
         bmin = {k: _number(k, given[k]) for k in MIN_NUTRIENTS if k in given}
         chains = given.get("store_name") or ()
         chains = tuple(c for c in ([chains] if isinstance(chains, str) else chains) if not _is_blank_value(c))
-        labels = []
-        for lab in given.get("labels") or ():
+        labels, wanted = [], given.get("labels") or ()
+        for lab in [wanted] if isinstance(wanted, str) else wanted:
             if _is_blank_value(lab):
                 continue
             norm = lab.lower().replace("_", " ").replace("-", " ").strip()

@@ -157,6 +157,12 @@ def test_article_sections_and_prose_facts(spark):
     assert servings == {1: (4.0, "1 cup"), 4: (None, "2 pieces")}
 
 
+def test_prose_amounts_after_letters_that_grow_in_lower_case(spark):
+    # Made-up text: each capital with a dot becomes two characters in lower case.
+    df = spark.createDataFrame([("İİİİ Calories 250, Protein 7 g",)], "t string")
+    assert df.select(N.prose_amount(df["t"], "calories"), N.prose_amount(df["t"], "protein")).first()[:] == (250.0, 7.0)
+
+
 def test_article_names_by_mode(spark):
     pages = pages_of(spark, [
         (1, ARTICLE_URL.format(4900), render_article(

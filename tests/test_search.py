@@ -127,6 +127,11 @@ def test_labels_whole_and_normalized(items):
     assert got[1] == ["dairy free", "organic"] and got[3] is None and got[4] is None
 
 
+def test_one_label_or_chain_may_be_given_as_text():
+    one = S.Criteria.from_mapping({"labels": "Gluten-Free", "store_name": "Green Basket"})
+    assert one == S.Criteria.from_mapping({"labels": ["gluten free"], "store_name": ["Green Basket"]})
+
+
 def test_result_columns_follow_criteria(items, branches):
     got = S.search(items, branches, {"sugars": 50, "calories": 500, "zipcode": "60615",
                                      "contains": "milk"})
