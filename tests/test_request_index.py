@@ -106,5 +106,18 @@ def test_very_many_criterion_values_change_nothing(spark, shop):
     assert len(found) == len(expected) and set(map(tuple, found)) == expected
 
 
+@pytest.mark.parametrize("answer", [S.search_batch])
+def test_requests_and_items_are_not_copied_to_every_machine(spark, shop, tmp_path, answer):
+    """Spark takes stored tables for small, as their files are; only the branches may be copied."""
+    requests = [_request(i, calories=str(i), contains="oats") for i in range(50)]
+    tables = _frames(spark, *shop, requests)
+    stored = []
+    for n in (0, 2):
+        tables[n].write.parquet(str(tmp_path / str(n)))
+        stored.append(spark.read.parquet(str(tmp_path / str(n))))
+    plan = answer(stored[0], tables[1], stored[1])._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_a_chain_given_as_text_is_one_chain():
     assert S.Criteria.from_mapping({"store_name": "Green Basket"}).chains == ("Green Basket",)
