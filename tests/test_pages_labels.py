@@ -126,6 +126,17 @@ def test_no_similar_pair_is_missed(spark, threshold):
     assert len(found) > 50
 
 
+def test_names_that_share_most_words_are_no_candidates(spark):
+    # Made-up products of many brands: all but the number is the same.
+    names, entries = (spark.createDataFrame([(f"brand {i:03d} chili crisp 16 oz",) for i in range(start, 1000, 7) if len(set(f"{i:03d}")) == 3], "text string")
+                      for start in (0, 3))
+    similar = {(r.a, r.b) for r in LB.similar_pairs(names, entries).collect()}
+    candidates = {(r.a, r.b) for r in LB.candidate_pairs(names, entries, LB.FUZZY_THRESHOLD).collect()}
+    assert similar <= candidates
+    # Pairs with three other digits differ in six characters, and only four may differ.
+    assert all(set(a[6:9]) & set(b[6:9]) for a, b in candidates)
+
+
 def test_merge_labels_nulls_rows_without_ingredients(spark, small_dir):
     merged = jobs.merge_labels(spark, small_dir)
     rows = spark.read.parquet(f"{small_dir}/article_rows.parquet")
