@@ -9,6 +9,7 @@ from larder.functions.labels import parse_label_text
 from larder.functions.text import collapse_ws
 from larder.operators import pages as PG
 from larder.operators import products as P
+from larder.sources.tables import shared_root
 
 # Follows the brackets from one comma to the next. ``open`` is the unfinished piece, ``depth`` how many
 # brackets it has open; a closing bracket without an opening one is plain text.
@@ -94,7 +95,10 @@ def with_previous(rows: DataFrame, key: str, time: str, tie: str, carry: list[st
 def ingredient_changes(pages: DataFrame) -> DataFrame:
     """(page_id, url, fetched_at, previous_page_id, added, removed) for each fetch that lists other
     ingredients than the fetch before it. Fetches without ingredients are passed over."""
-    history = with_previous(page_ingredients(pages), "url", "fetched_at", "page_id", ["page_id", "ingredients"])
+    # The rows are read twice below; they are stored first, so that every page is parsed once.
+    shared_root(pages.sparkSession)
+    listed = page_ingredients(pages).checkpoint(eager=True)
+    history = with_previous(listed, "url", "fetched_at", "page_id", ["page_id", "ingredients"])
     old = F.col("previous.ingredients")
     return history.where(F.col("ingredients") != old).select(
         "page_id", "url", "fetched_at", F.col("previous.page_id").alias("previous_page_id"),

@@ -81,6 +81,12 @@ def test_changes_of_ingredients_between_fetches(spark):
                      (7, item, 8, ["salt"], []), (10, post, 9, ["ham"], [])]
 
 
+def test_pages_are_parsed_once_for_their_changes(spark):
+    pages = spark.createDataFrame([(1, CARD + "1", START, 200, "<html></html>")], SCHEMA)
+    plan = I.ingredient_changes(pages)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "MapInPandas" not in plan
+
+
 def test_recrawl_lists_pages_without_a_usable_fetch(spark):
     listing = "https://shop.greenbasket.example/a?featured=all&category=soup"
     cards = "".join(f'<a class="ProductCard-Root--3g5WI" href="/product/{n}">x</a>' for n in ("good", "bad", "new", "bad"))
