@@ -137,6 +137,13 @@ def test_names_that_share_most_words_are_no_candidates(spark):
     assert all(set(a[6:9]) & set(b[6:9]) for a, b in candidates)
 
 
+def test_names_are_compared_in_many_tasks(spark, tmp_path):
+    spark.createDataFrame([(f"brand {i} chili crisp",) for i in range(50)], "text string").write.parquet(str(tmp_path / "names"))
+    names = spark.read.parquet(str(tmp_path / "names"))
+    plan = LB.candidate_pairs(names, names, LB.FUZZY_THRESHOLD)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and "BroadcastExchange" not in plan
+
+
 def test_merge_labels_nulls_rows_without_ingredients(spark, small_dir):
     merged = jobs.merge_labels(spark, small_dir)
     rows = spark.read.parquet(f"{small_dir}/article_rows.parquet")
