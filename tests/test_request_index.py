@@ -106,7 +106,12 @@ def test_very_many_criterion_values_change_nothing(spark, shop):
     assert len(found) == len(expected) and set(map(tuple, found)) == expected
 
 
-@pytest.mark.parametrize("answer", [S.search_batch, S.relax_empty_requests])
+def _answer_arrivals(items, branches, requests):
+    """What the request stream does with each batch of new requests."""
+    return S.match_requests(requests, S.index_catalog(items, branches))
+
+
+@pytest.mark.parametrize("answer", [S.search_batch, S.relax_empty_requests, _answer_arrivals])
 def test_requests_and_items_are_not_copied_to_every_machine(spark, shop, tmp_path, answer):
     """Spark takes stored tables for small, as their files are; only the branches may be copied."""
     requests = [_request(i, calories=str(i), contains="oats") for i in range(50)]
