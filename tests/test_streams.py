@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -37,6 +38,21 @@ def test_request_stream_restart_equals_batch(spark, tiny_dir, tmp_path):
     assert len(got) == len(set(got))
 
 
+def test_request_stream_copies_only_branches_to_every_machine(spark, tiny_dir, monkeypatch):
+    """Streams plan their joins before any of their tables is measured, so the stream's own plan is looked at."""
+    plans, match = [], S.match_requests
+
+    def noted(batch, index):
+        answers = match(batch, index)
+        plans.append(answers._jdf.queryExecution().executedPlan().toString())
+        return answers
+
+    monkeypatch.setattr(S, "match_requests", noted)
+    assert jobs.search_request_stream(spark, tiny_dir).count() > 0
+    assert [re.findall(r"BroadcastHashJoin \[(\w+)#", p) for p in plans] == [["zip"]]
+    assert [p.count("BroadcastExchange") for p in plans] == [1]
+
+
 def test_streams_read_a_table_stored_as_file_or_folder(spark, tiny_dir, tmp_path):
     tables = ["search_requests", "catalog_items", "catalog_branches", "shop_pages"]
     for name in tables:
