@@ -124,5 +124,15 @@ def test_requests_and_items_are_not_copied_to_every_machine(spark, shop, tmp_pat
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
 
 
+@pytest.mark.parametrize("answer", [S.search_batch, S.relax_empty_requests, _answer_arrivals])
+def test_stored_branches_are_not_copied_to_every_machine(spark, shop, tmp_path, answer):
+    stored = []
+    for n, table in enumerate(_frames(spark, *shop, [_request(i, calories=str(i), zipcode="60615") for i in range(50)])):
+        table.write.parquet(str(tmp_path / str(n)))
+        stored.append(spark.read.parquet(str(tmp_path / str(n))))
+    plan = answer(*stored)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_a_chain_given_as_text_is_one_chain():
     assert S.Criteria.from_mapping({"store_name": "Green Basket"}).chains == ("Green Basket",)

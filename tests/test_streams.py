@@ -39,7 +39,10 @@ def test_request_stream_restart_equals_batch(spark, tiny_dir, tmp_path):
 
 
 def test_request_stream_copies_only_branches_to_every_machine(spark, tiny_dir, monkeypatch):
-    """Streams plan their joins before any of their tables is measured, so the stream's own plan is looked at."""
+    """Streams plan their joins before any of their tables is measured, so the stream's own plan is looked at.
+
+    Branches are joined by a shuffle as well, so nothing is copied.
+    """
     plans, match = [], S.match_requests
 
     def noted(batch, index):
@@ -49,8 +52,8 @@ def test_request_stream_copies_only_branches_to_every_machine(spark, tiny_dir, m
 
     monkeypatch.setattr(S, "match_requests", noted)
     assert jobs.search_request_stream(spark, tiny_dir).count() > 0
-    assert [re.findall(r"BroadcastHashJoin \[(\w+)#", p) for p in plans] == [["zip"]]
-    assert [p.count("BroadcastExchange") for p in plans] == [1]
+    assert [re.findall(r"BroadcastHashJoin \[(\w+)#", p) for p in plans] == [[]]
+    assert [p.count("BroadcastExchange") for p in plans] == [0]
 
 
 def test_streams_read_a_table_stored_as_file_or_folder(spark, tiny_dir, tmp_path):
